@@ -26,67 +26,84 @@ from dostavka.plans.migration import Source, V2Tables, open_v2
 from dostavka.sources import open_v1, shared_work_dir
 from dostavka.sources.publish import new_attempt, publish, write_tables
 
-PRIMARY_KEY_RULES: list[Rule] = [
-    PrimaryKey("pd_employee_phone_number", "pk_phone_id", "phone_id"),
-    PrimaryKey("pd_posts", "pk_post_id", "post_id"),
-    PrimaryKey("pd_employee_post", "pk_employee_post_id", "id"),
-    PrimaryKey("pd_areas", "pk_area_id", "area_id"),
-]
-
-FOREIGN_KEY_RULES: list[Rule] = [
-    ForeignKey("pd_employee_phone_number", "fk_phone_emp_id", "emp_id", "pd_employees", "emp_id"),
-    ForeignKey("pd_employee_post", "fk_link_post_id", "post_id", "pd_posts", "post_id"),
-    ForeignKey("pd_employee_post", "fk_link_employee_id", "employee_id", "pd_employees", "emp_id"),
-    ForeignKey("pd_order_details", "fk_order_id", "order_id", "pd_orders", "order_id"),
-]
-
-LINE_PRODUCT_RULES: list[Rule] = [
-    ForeignKey("pd_order_details", "fk_product_id", "product_id", "pd_products", "product_id"),
-]
-
-MANAGER_RULES: list[Rule] = [
-    ForeignKey("pd_employees", "manager_is_an_employee", "manager_id", "pd_employees", "emp_id"),
-]
-
-REQUIRED_FIELD_RULES: list[Rule] = [
-    not_null("pd_categories", "not_null_category_name", "category_name"),
-    not_null("pd_products", "not_null_product_name", "product_name"),
-    not_null("pd_customers", "not_null_customer_name", "name"),
-    not_null("pd_areas", "not_null_area_name", "area_name"),
-    not_null("pd_locations", "not_null_street", "street"),
-    not_null("pd_locations", "not_null_house_number", "house_number"),
-    not_empty("pd_categories", "category_name_is_not_empty", "category_name"),
-    not_empty("pd_products", "product_name_is_not_empty", "product_name"),
-    not_empty("pd_customers", "name_is_not_empty", "name"),
-    not_empty("pd_areas", "area_name_is_not_empty", "area_name"),
-    not_empty("pd_locations", "street_name_is_not_empty", "street"),
-]
-
-VALUE_RULES: list[Rule] = [
-    check("pd_products", "vegan_bool", (F.col("vegan") == "0") | (F.col("vegan") == "1")),
-    check("pd_products", "hot_bool", (F.col("hot") == "0") | (F.col("hot") == "1")),
-    check("pd_order_details", "quantity_range", F.col("quantity").between(1, 100)),
-    check("pd_products", "price_range", F.col("price") > 0),
-    check("pd_orders", "exec_after_ordered", F.col("exec_date") >= F.col("order_date")),
-    check("pd_orders", "delivery_after_ordered", F.col("delivery_date") >= F.col("order_date")),
-]
-
-MAX_LENGTH_RULES: list[Rule] = [
-    max_length("pd_employee_phone_number", "len_phone", "phone", 100),
-    max_length("pd_employee_phone_number", "len_details", "details", 256),
-    max_length("pd_posts", "len_post", "post", 100),
-    max_length("pd_areas", "len_area_name", "area_name", 100),
-]
-
-ALL_RULES: list[Rule] = (
-    PRIMARY_KEY_RULES
-    + FOREIGN_KEY_RULES
-    + LINE_PRODUCT_RULES
-    + MANAGER_RULES
-    + REQUIRED_FIELD_RULES
-    + VALUE_RULES
-    + MAX_LENGTH_RULES
-)
+
+def primary_key_rules() -> list[Rule]:
+    return [
+        PrimaryKey("pd_employee_phone_number", "pk_phone_id", "phone_id"),
+        PrimaryKey("pd_posts", "pk_post_id", "post_id"),
+        PrimaryKey("pd_employee_post", "pk_employee_post_id", "id"),
+        PrimaryKey("pd_areas", "pk_area_id", "area_id"),
+    ]
+
+
+def foreign_key_rules() -> list[Rule]:
+    return [
+        ForeignKey("pd_employee_phone_number", "fk_phone_emp_id", "emp_id", "pd_employees", "emp_id"),
+        ForeignKey("pd_employee_post", "fk_link_post_id", "post_id", "pd_posts", "post_id"),
+        ForeignKey("pd_employee_post", "fk_link_employee_id", "employee_id", "pd_employees", "emp_id"),
+        ForeignKey("pd_order_details", "fk_order_id", "order_id", "pd_orders", "order_id"),
+    ]
+
+
+def line_product_rules() -> list[Rule]:
+    return [
+        ForeignKey("pd_order_details", "fk_product_id", "product_id", "pd_products", "product_id"),
+    ]
+
+
+def manager_rules() -> list[Rule]:
+    return [
+        ForeignKey("pd_employees", "manager_is_an_employee", "manager_id", "pd_employees", "emp_id"),
+    ]
+
+
+def required_field_rules() -> list[Rule]:
+    return [
+        not_null("pd_categories", "not_null_category_name", "category_name"),
+        not_null("pd_products", "not_null_product_name", "product_name"),
+        not_null("pd_customers", "not_null_customer_name", "name"),
+        not_null("pd_areas", "not_null_area_name", "area_name"),
+        not_null("pd_locations", "not_null_street", "street"),
+        not_null("pd_locations", "not_null_house_number", "house_number"),
+        not_empty("pd_categories", "category_name_is_not_empty", "category_name"),
+        not_empty("pd_products", "product_name_is_not_empty", "product_name"),
+        not_empty("pd_customers", "name_is_not_empty", "name"),
+        not_empty("pd_areas", "area_name_is_not_empty", "area_name"),
+        not_empty("pd_locations", "street_name_is_not_empty", "street"),
+    ]
+
+
+def value_rules() -> list[Rule]:
+    return [
+        check("pd_products", "vegan_bool", (F.col("vegan") == "0") | (F.col("vegan") == "1")),
+        check("pd_products", "hot_bool", (F.col("hot") == "0") | (F.col("hot") == "1")),
+        check("pd_order_details", "quantity_range", F.col("quantity").between(1, 100)),
+        check("pd_products", "price_range", F.col("price") > 0),
+        check("pd_orders", "exec_after_ordered", F.col("exec_date") >= F.col("order_date")),
+        check("pd_orders", "delivery_after_ordered", F.col("delivery_date") >= F.col("order_date")),
+    ]
+
+
+def max_length_rules() -> list[Rule]:
+    return [
+        max_length("pd_employee_phone_number", "len_phone", "phone", 100),
+        max_length("pd_employee_phone_number", "len_details", "details", 256),
+        max_length("pd_posts", "len_post", "post", 100),
+        max_length("pd_areas", "len_area_name", "area_name", 100),
+    ]
+
+
+def all_rules() -> list[Rule]:
+    """The 31 rules of V2."""
+    return (
+        primary_key_rules()
+        + foreign_key_rules()
+        + line_product_rules()
+        + manager_rules()
+        + required_field_rules()
+        + value_rules()
+        + max_length_rules()
+    )
 
 
 def _report(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
@@ -95,42 +112,42 @@ def _report(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
 
 def audit_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Violations of the four surrogate-key rules of the new V2 tables."""
-    return _report(open_v2(spark, source), PRIMARY_KEY_RULES)
+    return _report(open_v2(spark, source), primary_key_rules())
 
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Child rows of phones, links and order lines whose parent row does not exist."""
-    return _report(open_v2(spark, source), FOREIGN_KEY_RULES)
+    return _report(open_v2(spark, source), foreign_key_rules())
 
 
 def audit_line_products(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines naming a product that does not exist (rule fk_product_id)."""
-    return _report(open_v2(spark, source), LINE_PRODUCT_RULES)
+    return _report(open_v2(spark, source), line_product_rules())
 
 
 def audit_managers(spark: SparkSession, source: Source) -> DataFrame:
     """Employees whose manager is not an employee (rule manager_is_an_employee)."""
-    return _report(open_v2(spark, source), MANAGER_RULES)
+    return _report(open_v2(spark, source), manager_rules())
 
 
 def audit_required_fields(spark: SparkSession, source: Source) -> DataFrame:
     """NULL and empty names, streets and house numbers, one count per rule."""
-    return _report(open_v2(spark, source), REQUIRED_FIELD_RULES)
+    return _report(open_v2(spark, source), required_field_rules())
 
 
 def audit_value_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Flag, range and date-order violations on products, lines and orders."""
-    return _report(open_v2(spark, source), VALUE_RULES)
+    return _report(open_v2(spark, source), value_rules())
 
 
 def audit_max_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Text longer than its declared limit in the phone, post and area tables."""
-    return _report(open_v2(spark, source), MAX_LENGTH_RULES)
+    return _report(open_v2(spark, source), max_length_rules())
 
 
 def validate_v2_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """All 31 declared rules of V2 with their violation counts."""
-    return _report(open_v2(spark, source), ALL_RULES)
+    return _report(open_v2(spark, source), all_rules())
 
 
 RULE_REPORT = "_rule_report"
@@ -163,7 +180,7 @@ def migrate_v1_to_v2(
     v2 = V2Tables(v1)
     attempt, folder = new_attempt(target)
     written = write_tables(spark, folder, {name: v2[name] for name in v2})
-    report = violation_report(written, ALL_RULES)
+    report = violation_report(written, all_rules())
     written.update(write_tables(spark, folder, {RULE_REPORT: report.coalesce(1)}))
     entry = publish(spark, target, attempt, written)
     return entry.filter(F.col("table_name") != RULE_REPORT)
