@@ -8,6 +8,7 @@ changed extract fails before any job runs instead of producing silently wrong re
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,22 +69,29 @@ def read_v1(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and job outputs.
+    """The cluster-shared folder for checkpoints and job outputs: the session's
+    ``spark.checkpoint.dir``.
 
-    It is the session's ``spark.checkpoint.dir``. The same folder becomes the checkpoint
-    directory of the SparkContext when that is not set yet, so ``DataFrame.checkpoint``
-    writes there too.
+    The SparkContext's checkpoint directory is set to it when not set yet, so
+    ``DataFrame.checkpoint`` writes there too. When the setting is missing on a cluster
+    this raises, since a machine-local folder would lose data with an executor. Only a
+    ``local`` master (one machine by definition) gets a fresh temporary folder instead.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir()
-    if not configured and not current:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
-    if not current:
+    if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            return os.path.dirname(current.rstrip("/"))
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="dostavka-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
-    return configured or os.path.dirname(sc.getCheckpointDir())
+    return configured
 
 
 def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> dict[str, DataFrame]:
