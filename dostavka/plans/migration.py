@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from dostavka.functions import contains_lower, round_to_whole
+from dostavka.functions import round_to_whole
 from dostavka.operators import (
     delete_cascade,
     drop_column,
@@ -28,7 +28,7 @@ from dostavka.operators import (
 from dostavka.sources import open_v1
 from dostavka.sources.publish import has_publication, read_published
 from dostavka.sources.schemas import V2_SCHEMAS
-from dostavka.sources.tables import check_schema
+from dostavka.sources.tables import LazyTables, check_schema
 
 Source = str | Mapping[str, DataFrame]
 
@@ -203,7 +203,9 @@ def open_v2(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
             published = read_published(spark, source)
             return {n: check_schema(published[n], s, n) for n, s in V2_SCHEMAS.items()}
         return V2Tables(open_v1(spark, source))
-    if isinstance(source, V2Tables) or "pd_areas" in source:
+    if isinstance(source, V2Tables) or (
+        not isinstance(source, LazyTables) and "pd_areas" in source
+    ):
         return source
     return V2Tables(open_v1(spark, source))
 

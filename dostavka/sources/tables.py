@@ -64,7 +64,7 @@ def read_table(spark: SparkSession, root: str, table: str, schema: StructType) -
 
 
 def read_v1(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Read the seven raw tables of the V1 state from ``root``, schema-checked."""
+    """Read the seven raw tables of the V1 state from ``root``, schema-checked, at once."""
     return {name: read_table(spark, root, name, schema) for name, schema in V1_SCHEMAS.items()}
 
 
@@ -94,11 +94,38 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured
 
 
-def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables opened on first access, each checked against its declared schema.
+
+    A report touching two tables reads the metadata of two tables only.
+    """
+
+    def __init__(self, schemas: Mapping[str, StructType], opener):
+        self._schemas = schemas
+        self._opener = opener
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            if name not in self._schemas:
+                raise KeyError(name)
+            self._opened[name] = check_schema(self._opener(name), self._schemas[name], name)
+        return self._opened[name]
+
+    def __iter__(self):
+        return iter(self._schemas)
+
+    def __len__(self) -> int:
+        return len(self._schemas)
+
+
+def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     """The V1 tables from a folder path, or from a mapping of already loaded DataFrames.
 
-    Either way each table is checked against its declared schema.
+    Either way each table is checked against its declared schema when first used.
     """
+    if isinstance(source, LazyTables):
+        return source
     if isinstance(source, str):
-        return read_v1(spark, source)
-    return {name: check_schema(source[name], schema, name) for name, schema in V1_SCHEMAS.items()}
+        return LazyTables(V1_SCHEMAS, lambda name: spark.read.parquet(table_path(source, name)))
+    return LazyTables(V1_SCHEMAS, lambda name: source[name])
