@@ -8,7 +8,6 @@ NULL when any part is NULL.
 from __future__ import annotations
 
 import datetime as _dt
-from decimal import Decimal
 
 from pyspark.sql import Column, functions as F
 
@@ -66,7 +65,7 @@ def round_money(c: ColumnOrName) -> Column:
 def round_to_whole(c: ColumnOrName) -> Column:
     """Round to a whole number, half away from zero, keeping the decimal type.
 
-    This is what a cast of a decimal to an integer does in the source database (10.5 gives
+    This is what a cast of a decimal to an integer does in PostgreSQL (10.5 gives
     11), unlike Spark's cast, which truncates.
     """
     return F.round(_col(c), 0)
@@ -121,5 +120,3 @@ def completed_years_age(birthday: ColumnOrName, as_of: _dt.date | str) -> Column
     )
     return calendar_year_age(b, as_of) - F.when(not_yet, 1).otherwise(0)
 
-
-DECIMAL_ONE_HUNDRED = Decimal("100")

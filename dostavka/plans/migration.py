@@ -215,7 +215,7 @@ def open_v2(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
 
 def reprice_category(spark: SparkSession, source: Source) -> DataFrame:
     """Products with dessert prices raised 5 percent, rounded to whole roubles half away
-    from zero (110.00 becomes 116.00), as the source database's cast to integer does."""
+    from zero (110.00 becomes 116.00), as a cast of a decimal to an integer does in PostgreSQL."""
     t = open_v1(spark, source)
     return reprice_products(t["pd_products"], t["pd_categories"])
 

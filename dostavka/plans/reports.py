@@ -185,35 +185,40 @@ def _month_label(month_number: Column) -> Column:
     return month_name_padded(F.make_date(F.lit(2000), month_number, F.lit(1)))
 
 
-def _order_lines(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Priced lines joined to their existing order's dates and state."""
+def _per_order_lines(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Per order with priced lines: ``n`` priced lines and ``v`` their summed value, joined
+    to the existing order's dates and state. Lines are summed per order before the join,
+    so the join and every later grouping move one row per order, not one per line."""
+    per_order = _priced_lines(t).groupBy("order_id").agg(
+        F.count("*").alias("n"), F.sum("value").alias("v")
+    )
     orders = t["pd_orders"].select(
         "order_id", "order_date", "delivery_date", "exec_date", "order_state"
     )
-    return _priced_lines(t).join(orders, "order_id")
+    return per_order.join(orders, "order_id")
 
 
 def _summary_as_written(t: Mapping[str, DataFrame]) -> DataFrame:
-    rows = _order_lines(t)
+    rows = _per_order_lines(t)
     state = F.lower("order_state")
     finished = state.contains("end")
     on_time = finished & (F.col("exec_date") <= F.col("delivery_date"))
     late = finished & (F.col("exec_date") > F.col("delivery_date"))
     grouped = rows.groupBy(F.month("order_date").alias("m")).agg(
         F.max(F.year("order_date")).alias("y"),
-        F.count("order_id").alias("total_orders"),
-        F.count_if(finished).alias("n_end"),
-        F.count_if(state.contains("cancel")).alias("n_cancel"),
-        F.sum(F.when(on_time, F.col("value"))).alias("a"),
-        F.sum(F.when(late, F.col("value") * F.lit(LATE_DISCOUNT))).alias("b"),
+        F.sum("n").alias("total_orders"),
+        F.sum(F.when(finished, F.col("n"))).alias("n_end"),
+        F.sum(F.when(state.contains("cancel"), F.col("n"))).alias("n_cancel"),
+        F.sum(F.when(on_time, F.col("v"))).alias("a"),
+        F.sum(F.when(late, F.col("v"))).alias("b"),
     )
     return grouped.select(
         F.col("y").cast("string").alias("year"),
         _month_label(F.col("m")).alias("month_name"),
-        "total_orders",
-        percent_text("n_end", "total_orders").alias("finished_orders"),
-        percent_text("n_cancel", "total_orders").alias("cancelled_orders"),
-        round_money(F.col("a") + F.col("b")).alias("revenue"),
+        F.col("total_orders").cast("long").alias("total_orders"),
+        percent_text(F.coalesce("n_end", F.lit(0)), "total_orders").alias("finished_orders"),
+        percent_text(F.coalesce("n_cancel", F.lit(0)), "total_orders").alias("cancelled_orders"),
+        round_money(F.col("a") + F.col("b") * F.lit(LATE_DISCOUNT)).alias("revenue"),
     )
 
 
@@ -232,25 +237,18 @@ def monthly_summary_before_migration(spark: SparkSession, source: Source) -> Dat
 def monthly_summary_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Per year and month: orders with priced lines, shares of orders in state 'END' and
     'CANCEL', and revenue with a 15% discount on late deliveries (empty sums count 0)."""
-    t = open_v2(spark, source)
-    rows = _order_lines(t)
+    rows = _per_order_lines(open_v2(spark, source))
     is_end = F.col("order_state") == "END"
     on_time = is_end & (F.col("exec_date") <= F.col("delivery_date"))
     late = is_end & (F.col("exec_date") > F.col("delivery_date"))
-    per_order = rows.groupBy("order_id").agg(
-        F.first("order_date").alias("order_date"),
-        F.first("order_state").alias("order_state"),
-        F.sum(F.when(on_time, F.col("value"))).alias("a"),
-        F.sum(F.when(late, F.col("value"))).alias("b"),
-    )
-    grouped = per_order.groupBy(
+    grouped = rows.groupBy(
         F.year("order_date").alias("y"), F.month("order_date").alias("m")
     ).agg(
         F.count("*").alias("total_orders"),
-        F.count_if(F.col("order_state") == "END").alias("n_end"),
+        F.count_if(is_end).alias("n_end"),
         F.count_if(F.col("order_state") == "CANCEL").alias("n_cancel"),
-        F.coalesce(F.sum("a"), F.lit(0)).alias("a"),
-        F.coalesce(F.sum("b"), F.lit(0)).alias("b"),
+        F.coalesce(F.sum(F.when(on_time, F.col("v"))), F.lit(0)).alias("a"),
+        F.coalesce(F.sum(F.when(late, F.col("v"))), F.lit(0)).alias("b"),
     )
     return grouped.select(
         F.col("y").cast("string").alias("year"),
@@ -375,7 +373,7 @@ def _drink_lines(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def drinks_cost_with_hot_pizza(spark: SparkSession, source: Source) -> DataFrame:
-    """Per order with a hot pizza, the drinks' cost as the source computes it: multiplied by
+    """Per order with a hot pizza, the drinks' cost as the established report computes it: multiplied by
     the number of hot-pizza lines, and 0 unless the greatest product id compared as text is
     a drink."""
     lines = _drink_lines(open_v2(spark, source))
