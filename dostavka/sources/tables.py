@@ -12,7 +12,20 @@ import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from dostavka.sources.schemas import V1_SCHEMAS
 
@@ -21,12 +34,11 @@ class SchemaMismatch(ValueError):
     """Raised when a table's columns or types differ from its declared schema."""
 
 
-def check_schema(df: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """Return ``df`` with the declared column order, or raise if names or types differ.
-
-    Nullability is not compared: every column may hold NULL until a rule says otherwise.
-    """
-    actual = {f.name: f.dataType for f in df.schema.fields}
+def check_struct(found: StructType, declared: StructType, table: str) -> None:
+    """Raise :class:`SchemaMismatch` if the names or types of ``found`` differ from
+    ``declared``. Nullability is not compared: any column may hold NULL until a rule says
+    otherwise."""
+    actual = {f.name: f.dataType for f in found.fields}
     expected = {f.name: f.dataType for f in declared.fields}
     missing = [c for c in expected if c not in actual]
     extra = [c for c in actual if c not in expected]
@@ -44,6 +56,11 @@ def check_schema(df: DataFrame, declared: StructType, table: str) -> DataFrame:
         if wrong:
             parts.append("; ".join(wrong))
         raise SchemaMismatch(f"{table}: " + "; ".join(parts))
+
+
+def check_schema(df: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """Return ``df`` with the declared column order, or raise if names or types differ."""
+    check_struct(df.schema, declared, table)
     return df.select(*[f.name for f in declared.fields])
 
 
@@ -58,9 +75,72 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def _local_parquet_file(path: str) -> str | None:
+    """A Parquet data file of a local table path (the file itself, or the first data file
+    of a folder), or None for remote paths."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path[5:] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        return local
+    if os.path.isdir(local):
+        for name in sorted(os.listdir(local)):
+            if not name.startswith(("_", ".")) and name.endswith(".parquet"):
+                return os.path.join(local, name)
+    return None
+
+
+def _spark_type(arrow_type) -> DataType | None:
+    import pyarrow as pa
+
+    if pa.types.is_int64(arrow_type):
+        return LongType()
+    if pa.types.is_int32(arrow_type):
+        return IntegerType()
+    if pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type):
+        return StringType()
+    if pa.types.is_decimal(arrow_type):
+        return DecimalType(arrow_type.precision, arrow_type.scale)
+    if pa.types.is_date32(arrow_type):
+        return DateType()
+    if pa.types.is_timestamp(arrow_type):
+        return TimestampType() if arrow_type.tz else TimestampNTZType()
+    if pa.types.is_float64(arrow_type):
+        return DoubleType()
+    if pa.types.is_boolean(arrow_type):
+        return BooleanType()
+    return None
+
+
+def _footer_schema(path: str) -> StructType | None:
+    """The schema in a local table's Parquet footer, read on the driver without a Spark
+    job; None when the path is remote or a type has no direct counterpart."""
+    data_file = _local_parquet_file(path)
+    if data_file is None:
+        return None
+    import pyarrow.parquet as pq
+
+    fields = []
+    for field in pq.read_schema(data_file):
+        dtype = _spark_type(field.type)
+        if dtype is None:
+            return None
+        fields.append(StructField(field.name, dtype, True))
+    return StructType(fields)
+
+
 def read_table(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """Read one table and check it against ``schema``."""
-    return check_schema(spark.read.parquet(table_path(root, table)), schema, table)
+    """Read one table and check it against ``schema``.
+
+    For local tables the file footer is checked directly and the table is then read with
+    the declared schema; elsewhere Spark infers the schema from the files and it is checked.
+    """
+    path = table_path(root, table)
+    found = _footer_schema(path)
+    if found is not None:
+        check_struct(found, schema, table)
+        return spark.read.schema(schema).parquet(path)
+    return check_schema(spark.read.parquet(path), schema, table)
 
 
 def read_v1(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -127,5 +207,7 @@ def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> Mappi
     if isinstance(source, LazyTables):
         return source
     if isinstance(source, str):
-        return LazyTables(V1_SCHEMAS, lambda name: spark.read.parquet(table_path(source, name)))
+        return LazyTables(
+            V1_SCHEMAS, lambda name: read_table(spark, source, name, V1_SCHEMAS[name])
+        )
     return LazyTables(V1_SCHEMAS, lambda name: source[name])
