@@ -29,7 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dostavka.functions import line_value
-from dostavka.sources import open_v1
+from dostavka.sources import open_v1, shared_work_dir
 
 Source = str | Mapping[str, DataFrame]
 
@@ -110,16 +110,16 @@ def _pipeline() -> Pipeline:
                 ],
                 outputCol="features",
             ),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.001),
         ]
     )
 
 
-def fit_and_score(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[str, float]]:
+def train_and_score(spark: SparkSession, source: Source) -> DataFrame:
     """Train on earlier deliveries; score later deliveries (held out) and open orders.
 
-    Returns the scored orders and held-out metrics: ``auc``, ``accuracy`` and
-    ``base_accuracy`` (always predicting the majority class).
+    Returns ``order_id, order_date, window_minutes, late_probability, predicted_late,
+    actually_late, split`` with ``split`` 'holdout' or 'open'.
     """
     t = open_v1(spark, source)
     rows = order_features(t)
@@ -127,10 +127,15 @@ def fit_and_score(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[
     cutoff = delivered.agg(F.percentile_approx("order_date", TRAIN_SHARE, 10000)).scalar()
     train = delivered.filter(F.col("order_date") < cutoff)
     rows = _with_courier_rate(rows, train).withColumn("label", F.col("late").cast("double"))
-    train = rows.filter(F.col("late").isNotNull() & (F.col("order_date") < cutoff))
-    scored_rows = rows.filter(F.col("late").isNull() | (F.col("order_date") >= cutoff))
+    rows = rows.withColumn("_holdout", F.col("order_date") >= cutoff)
+    # The features feed several passes (indexing, every optimizer iteration, scoring);
+    # materialize them once in the shared checkpoint folder.
+    shared_work_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    train = rows.filter(F.col("late").isNotNull() & ~F.col("_holdout"))
+    scored_rows = rows.filter(F.col("late").isNull() | F.col("_holdout"))
     model = _pipeline().fit(train)
-    scored = model.transform(scored_rows).select(
+    return model.transform(scored_rows).select(
         "order_id",
         "order_date",
         "window_minutes",
@@ -138,25 +143,30 @@ def fit_and_score(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[
         (F.col("prediction") == 1.0).alias("predicted_late"),
         F.col("late").alias("actually_late"),
         F.when(F.col("late").isNull(), F.lit("open")).otherwise(F.lit("holdout")).alias("split"),
-        "rawPrediction",
-        "label",
     )
-    holdout = scored.filter(F.col("split") == "holdout")
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(holdout)
-    summary = holdout.agg(
-        F.avg((F.col("predicted_late") == F.col("actually_late")).cast("double")).alias("acc"),
-        F.avg(F.col("actually_late").cast("double")).alias("rate"),
-    ).first()
-    metrics = {
+
+
+def holdout_metrics(scored: DataFrame) -> dict[str, float]:
+    """Held-out quality of :func:`train_and_score`'s result: ``auc``, ``accuracy`` and
+    ``base_accuracy`` (always predicting the majority class)."""
+    holdout = scored.filter(F.col("split") == "holdout").select(
+        F.col("late_probability").alias("score"),
+        F.col("actually_late").cast("double").alias("label"),
+        (F.col("predicted_late") == F.col("actually_late")).cast("double").alias("hit"),
+    )
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(
+        holdout
+    )
+    summary = holdout.agg(F.avg("hit").alias("acc"), F.avg("label").alias("rate")).first()
+    return {
         "auc": float(auc),
         "accuracy": float(summary["acc"]),
         "base_accuracy": float(max(summary["rate"], 1 - summary["rate"])),
     }
-    return scored.drop("rawPrediction", "label"), metrics
 
 
 def late_delivery_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """Late-delivery risk of later deliveries (held out from training) and of open orders:
     ``order_id, order_date, window_minutes, late_probability, predicted_late,
     actually_late, split``."""
-    return fit_and_score(spark, source)[0]
+    return train_and_score(spark, source)

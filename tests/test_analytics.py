@@ -50,7 +50,8 @@ def test_approx_median_rank_within_one_percent(spark, sf001):
 
 
 def test_late_delivery_model_beats_chance_on_later_orders(spark, sf001):
-    scored, metrics = risk.fit_and_score(spark, sf001)
+    scored = risk.train_and_score(spark, sf001)
+    metrics = risk.holdout_metrics(scored)
     assert metrics["auc"] > 0.55
     assert metrics["accuracy"] >= metrics["base_accuracy"] - 0.01
     splits = {r.split: r["count"] for r in scored.groupBy("split").count().collect()}
