@@ -26,9 +26,9 @@ from dostavka.operators import (
     updated_rows,
 )
 from dostavka.sources import open_v1
-from dostavka.sources.publish import has_publication, read_published
+from dostavka.sources.publish import publication_paths
 from dostavka.sources.schemas import V2_SCHEMAS
-from dostavka.sources.tables import LazyTables, check_schema
+from dostavka.sources.tables import LazyTables
 
 Source = str | Mapping[str, DataFrame]
 
@@ -199,13 +199,11 @@ def open_v2(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     DataFrames (migrated lazily).
     """
     if isinstance(source, str):
-        if has_publication(spark, source):
-            published = read_published(spark, source)
-            return {n: check_schema(published[n], s, n) for n, s in V2_SCHEMAS.items()}
+        paths = publication_paths(spark, source)
+        if paths:
+            return LazyTables(V2_SCHEMAS, lambda name: spark.read.parquet(paths[name]))
         return V2Tables(open_v1(spark, source))
-    if isinstance(source, V2Tables) or (
-        not isinstance(source, LazyTables) and "pd_areas" in source
-    ):
+    if isinstance(source, V2Tables) or "pd_areas" in source:
         return source
     return V2Tables(open_v1(spark, source))
 

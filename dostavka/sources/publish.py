@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -83,22 +84,26 @@ def latest_publication(spark: SparkSession, target: str) -> DataFrame:
     return log.join(newest, "attempt", "left_semi").select("attempt", "table_name", "row_count")
 
 
-def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """Open every table of the newest publication under ``target``.
+def publication_paths(spark: SparkSession, target: str) -> dict[str, str]:
+    """Table name to folder for the newest publication under ``target``; empty when
+    nothing was published there. Only the publication entry reaches the driver."""
+    try:
+        rows = latest_publication(spark, target).collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return {}
+        raise
+    return {r.table_name: _join(target, r.attempt, r.table_name) for r in rows}
 
-    Only the publication entry (one row per table) is brought to the driver.
-    """
-    rows = latest_publication(spark, target).collect()
-    if not rows:
+
+def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Open every table of the newest publication under ``target``."""
+    paths = publication_paths(spark, target)
+    if not paths:
         raise FileNotFoundError(f"nothing published under {target}")
-    return {r.table_name: spark.read.parquet(_join(target, r.attempt, r.table_name)) for r in rows}
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def has_publication(spark: SparkSession, target: str) -> bool:
     """True when ``target`` holds at least one publication."""
-    try:
-        return bool(latest_publication(spark, target).limit(1).collect())
-    except Exception as err:  # the log folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    return bool(publication_paths(spark, target))

@@ -192,6 +192,9 @@ class LazyTables(Mapping[str, DataFrame]):
             self._opened[name] = check_schema(self._opener(name), self._schemas[name], name)
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._schemas
+
     def __iter__(self):
         return iter(self._schemas)
 
