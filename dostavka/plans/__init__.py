@@ -7,5 +7,6 @@
 - :mod:`dostavka.plans.reports`: grouped order, revenue and courier reports on V2.
 - :mod:`dostavka.plans.views`: the reports published as named views.
 - :mod:`dostavka.plans.analytics`: courier, customer, district and basket analytics.
+- :mod:`dostavka.plans.quality`: district spellings and order-state anomalies in the raw data.
 - :mod:`dostavka.plans.risk`: a model of late deliveries.
 """

@@ -222,3 +222,30 @@ def test_monthly_max_order_merges_years(spark):
     assert rows(reports.monthly_max_order(spark, db)) == [("2000", "May      ", D("900.00"))]
     fixed = sorted(rows(reports.monthly_max_order_corrected(spark, db)))
     assert fixed == [("1999", "May      ", D("900.00")), ("2000", "May      ", D("100.00"))]
+
+
+def test_area_variants_fold_lookalikes_and_suffixes(spark):
+    from dostavka.plans import quality
+
+    # 'Cоветский' starts with a Latin C, made up for the test
+    db = database(spark, locations=[(1, "s", "1", None, "Советский"), (2, "s", "1", None, "Cоветский"),
+                                    (3, "s", "1", None, "Ленинский р-н"), (4, "s", "1", None, None),
+                                    (5, "s", "1", None, " Советский ")])
+    got = sorted(rows(quality.area_name_variants(spark, db)))
+    assert got == sorted([("советский", "Советский", 1, 3), ("советский", "Cоветский", 1, 3),
+                          ("советский", " Советский ", 1, 3), ("ленинский", "Ленинский р-н", 1, 1)])
+
+
+def test_order_state_anomalies_per_rule(spark):
+    from dostavka.plans import quality
+
+    db = database(spark, orders=[
+        order(1, done="2000-05-10 12:30:00", state="CANCEL"),
+        order(2, done="2000-05-10 12:30:00", state="end"),
+        order(3, state=None, due=None),
+        order(4, due="2000-05-10 11:00:00", done="2000-05-10 11:30:00", state="END"),
+    ])
+    got = {r.rule_name: r.orders for r in quality.order_state_anomalies(spark, db).collect()}
+    assert got == {"executed_not_closed": 2, "executed_but_cancelled": 1, "state_spelling": 1,
+                   "state_unknown": 1, "executed_before_placed": 1, "deadline_before_placed": 1,
+                   "no_deadline": 1}
