@@ -4,6 +4,7 @@ from dostavka.sources.schemas import V1_SCHEMAS, V2_SCHEMAS, V1_TABLES, V2_TABLE
 from dostavka.sources.tables import (
     SchemaMismatch,
     check_schema,
+    create_table,
     read_table,
     open_v1,
     read_v1,
@@ -18,6 +19,7 @@ __all__ = [
     "V2_TABLES",
     "SchemaMismatch",
     "check_schema",
+    "create_table",
     "read_table",
     "open_v1",
     "read_v1",

@@ -143,6 +143,13 @@ def read_table(spark: SparkSession, root: str, table: str, schema: StructType) -
     return check_schema(spark.read.parquet(path), schema, table)
 
 
+def create_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Create an empty Parquet table with ``schema`` at ``path`` (which must not exist) and
+    return it; rows are added later with ``write.mode("append")``."""
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_v1(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Read the seven raw tables of the V1 state from ``root``, schema-checked, at once."""
     return {name: read_table(spark, root, name, schema) for name, schema in V1_SCHEMAS.items()}

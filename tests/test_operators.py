@@ -150,3 +150,18 @@ def test_violation_report_counts(spark):
     ]
     got = {r.rule_name: r.violations for r in violation_report({"t": t, "p": p}, rules).collect()}
     assert got == {"pk": 3, "nn": 1, "ne": 1, "pos": 2, "fk": 1}
+
+
+def test_create_table_then_insert_select_round_trip(spark, scratch_dir):
+    import os
+
+    from dostavka.sources import create_table
+    from dostavka.sources.schemas import POSTS
+
+    path = os.path.join(scratch_dir, "posts_round_trip")
+    empty = create_table(spark, POSTS, path)
+    assert empty.count() == 0 and empty.schema == POSTS
+    rows = spark.createDataFrame([("Курьер",), (None,)], "post string")
+    insert_select(empty, rows).write.mode("append").parquet(path)
+    back = sorted(map(tuple, spark.read.schema(POSTS).parquet(path).collect()), key=repr)
+    assert back == sorted([(None, "Курьер"), (None, None)], key=repr)
