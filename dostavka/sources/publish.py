@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -42,16 +43,26 @@ def new_attempt(target: str) -> tuple[str, str]:
     return attempt, _join(target, attempt)
 
 
+WRITERS = 4  # tables written at the same time; each write is itself a distributed job
+
+
 def write_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Write each table as Parquet into ``folder`` and return the written tables, read back."""
-    written = {}
-    for name, df in tables.items():
+    """Write each table as Parquet into ``folder`` and return the written tables, read back.
+
+    Several tables are written at once from driver threads, so small tables do not leave
+    the cluster idle while a large one finishes.
+    """
+
+    def write(name: str) -> tuple[str, str]:
         path = _join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return written
+        tables[name].write.mode("errorifexists").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        paths = dict(pool.map(write, list(tables)))
+    return {name: spark.read.parquet(paths[name]) for name in tables}
 
 
 def publish(
