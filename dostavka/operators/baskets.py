@@ -7,9 +7,16 @@ the order key: no pairs are formed, and an order's lines are only matched agains
 ``pair_counts`` counts, for every pair of products, the orders holding both. Lines are
 first reduced to distinct (order, product) pairs, which removes repeated lines before any
 rows move. The pairs of one order are then formed by a self join on the order id with
-``a < b``; each output pair is then counted with a partial (map-side) aggregate. An order
-with very many products is one join key with many rows: adaptive execution splits such a
-skewed partition across tasks, so no single task forms all its pairs.
+``a < b``; each output pair is then counted with a partial (map-side) aggregate.
+
+An order with very many products would be one join key holding many rows, so one task
+would form all of its pairs. Orders with more than ``slice_size`` distinct products are
+therefore salted: the left side of such an order is split into ``ceil(n / slice_size)``
+slices by a hash of the product, the right side is repeated once per slice, and the join
+key is (order, slice). Each task then forms at most ``slice_size * n`` pairs of one order,
+and ordinary orders (one slice) are not repeated at all. The per-order product counts are
+one row per large order, and Spark picks the join strategy for them from their measured
+size.
 """
 
 from __future__ import annotations
@@ -22,13 +29,38 @@ def co_occurring(lines: DataFrame, anchor_orders: DataFrame, order_key: str) ->
     return lines.join(anchor_orders.select(order_key), order_key, "left_semi")
 
 
+SLICE_SIZE = 256  # products of one order paired within one task before the order is salted
+
+
 def pair_counts(
-    lines: DataFrame, order_key: str, item: str, left: str = "item_a", right: str = "item_b"
+    lines: DataFrame,
+    order_key: str,
+    item: str,
+    left: str = "item_a",
+    right: str = "item_b",
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """``left, right, orders_together``: for each pair of different non-NULL items
     (``left < right``) the number of distinct orders containing both."""
     basket = lines.select(order_key, item).filter(F.col(item).isNotNull()).distinct()
-    a = basket.select(F.col(order_key), F.col(item).alias(left))
-    b = basket.select(F.col(order_key), F.col(item).alias(right))
-    pairs = a.join(b, order_key).filter(F.col(left) < F.col(right))
+    large = (
+        basket.groupBy(order_key)
+        .agg(F.count("*").alias("_n"))
+        .filter(F.col("_n") > slice_size)
+        .select(order_key, F.ceil(F.col("_n") / slice_size).cast("int").alias("_slices"))
+    )
+    sliced = basket.join(large, order_key, "left").withColumn(
+        "_slices", F.coalesce("_slices", F.lit(1))
+    )
+    a = sliced.select(
+        order_key,
+        F.col(item).alias(left),
+        F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
+    )
+    b = sliced.select(
+        order_key,
+        F.col(item).alias(right),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+    )
+    pairs = a.join(b, [order_key, "_slice"]).filter(F.col(left) < F.col(right))
     return pairs.groupBy(left, right).agg(F.count("*").alias("orders_together"))

@@ -125,6 +125,25 @@ def test_pair_counts_match_brute_force(spark):
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("slice_size", [1, 3, 256])
+def test_pair_counts_salted_hot_order(spark, slice_size):
+    # one order holds most lines and every product; the others hold a few products each
+    lines = [(0, p % 30) for p in range(600)] + [(0, None)]
+    lines += [(o, (o * 7 + j) % 30) for o in range(1, 50) for j in range(o % 4)]
+    df = spark.createDataFrame(lines, "order_id long, product_id long")
+    baskets: dict[int, set[int]] = {}
+    for o, p in lines:
+        if p is not None:
+            baskets.setdefault(o, set()).add(p)
+    want = Counter()
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            want[(a, b)] += 1
+    result = pair_counts(df, "order_id", "product_id", "a", "b", slice_size=slice_size)
+    got = {(r.a, r.b): r.orders_together for r in result.collect()}
+    assert got == dict(want)
+
+
 def test_single_value_and_top_with_ties(spark):
     df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "y")], "k long, s string")
     one = spark.range(1).select(single_value(df.filter(F.col("s") == "x"), "k").alias("v"))
