@@ -72,6 +72,27 @@ def courier_delivery_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def courier_hourly_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Per courier and hour of day the orders were placed: orders handled, delivered, late
+    and the late share of delivered orders, to plan shifts. Couriers must be employees."""
+    t = open_v1(spark, source)
+    exec_date, deadline = F.col("exec_date"), F.col("delivery_date")
+    per_hour = (
+        t["pd_orders"]
+        .filter(F.col("emp_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("emp_id", F.hour("order_date").alias("hour_of_day"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count(exec_date).alias("delivered"),
+            F.count_if(exec_date > deadline).alias("late"),
+        )
+    )
+    share = F.when(F.col("delivered") > 0, F.col("late").cast("double") / F.col("delivered"))
+    return per_hour.join(t["pd_employees"].select("emp_id"), "emp_id", "left_semi").select(
+        "emp_id", "hour_of_day", "orders", "delivered", "late", share.alias("late_share")
+    )
+
+
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer with orders: number of orders, first and last order time, total value."""
     t = open_v1(spark, source)

@@ -22,6 +22,15 @@ LATIN_LOOKALIKES = "aceopxyABCEHKMOPTX"
 CYRILLIC_LETTERS = "асеорхуАВСЕНКМОРТХ"
 # A trailing district word: 'р-н' or 'район', with an optional dot.
 DISTRICT_SUFFIX = r"\s*(р-н|район)\.?$"
+# Cyrillic letters written with several Latin ones when a name is romanized (the other
+# letters map one to one below; hard and soft signs are dropped).
+ROMANIZED_DIGRAPHS = (
+    ("ж", "zh"), ("х", "kh"), ("ц", "ts"), ("ч", "ch"), ("щ", "shch"), ("ш", "sh"),
+    ("ю", "iu"), ("я", "ia"),
+)
+# Cyrillic letters with a one-letter romanization, and that letter, position by position.
+ROMANIZED_FROM = "абвгдеёзийклмнопрстуфыэъь"
+ROMANIZED_TO = "abvgdeeziiklmnoprstufye"
 # The order states the service uses.
 ORDER_STATES = ("END", "CANCEL", "NEW", "PENDING", "DELIVERING")
 
@@ -33,6 +42,47 @@ def normalized_area(area: Column) -> Column:
     return F.trim(F.regexp_replace(folded, DISTRICT_SUFFIX, ""))
 
 
+def romanized_name(part: Column) -> Column:
+    """A name part reduced to a Latin spelling key, so 'Дарья', 'Daria' and 'Darya' agree:
+    lower-cased, inner spaces collapsed, Cyrillic romanized, 'y' read as 'i' and repeated
+    'i' merged. NULL and blank parts give ''."""
+    text = F.lower(F.trim(F.regexp_replace(F.coalesce(part, F.lit("")), r"\s+", " ")))
+    for cyrillic, latin in ROMANIZED_DIGRAPHS:
+        text = F.regexp_replace(text, cyrillic, latin)
+    text = F.translate(text, ROMANIZED_FROM, ROMANIZED_TO)
+    return F.regexp_replace(F.translate(text, "y", "i"), "i+", "i")
+
+
+def customer_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers that share a full name with another customer id once the spelling is
+    folded (case, spaces, Latin or Cyrillic writing), to review for merging.
+
+    One row per such customer: ``cust_id``, the ``name_key`` (last name, first name and
+    patronymic, each romanized), the smallest id sharing it (``duplicate_of``) and the number
+    of ids sharing it (``group_size``, at least 2). Customers without a first or last name
+    are left out. Groups are found by a grouping on the key and joined back; no group is
+    gathered into one row.
+    """
+    customers = open_v1(spark, source)["pd_customers"]
+    keyed = customers.select(
+        "cust_id",
+        romanized_name(F.col("last_name")).alias("_last"),
+        romanized_name(F.col("name")).alias("_first"),
+        romanized_name(F.col("patronymic")).alias("_middle"),
+    ).filter((F.col("_last") != "") & (F.col("_first") != ""))
+    keyed = keyed.select(
+        "cust_id", F.trim(F.concat_ws(" ", "_last", "_first", "_middle")).alias("name_key")
+    )
+    groups = (
+        keyed.groupBy("name_key")
+        .agg(F.min("cust_id").alias("duplicate_of"), F.count("*").alias("group_size"))
+        .filter(F.col("group_size") > 1)
+    )
+    return keyed.join(groups, "name_key").select(
+        "cust_id", "name_key", "duplicate_of", "group_size"
+    )
+
+
 def area_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Per stored district spelling: its normalized name, the number of locations using it
     and the number of stored spellings sharing the normalized name (more than 1 means the

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from dostavka.plans import audits, migration, reports, selections
+from dostavka.plans import analytics, audits, migration, quality, reports, selections
 from tests.builders import CATEGORIES, database, order, product
 
 
@@ -249,3 +249,41 @@ def test_order_state_anomalies_per_rule(spark):
     assert got == {"executed_not_closed": 2, "executed_but_cancelled": 1, "state_spelling": 1,
                    "state_unknown": 1, "executed_before_placed": 1, "deadline_before_placed": 1,
                    "no_deadline": 1}
+
+
+def test_customer_duplicates_fold_spelling(spark):
+    # made-up customers: the same people written in Latin and Cyrillic, with spaces and case
+    db = database(spark, customers=[
+        (1, "Дарья", "Быкова", "Олеговна"),
+        (2, "Daria ", " БЫКОВА", "олеговна"),
+        (3, "Darya", "Быкова", "Олеговна"),
+        (4, "Мария", "Зайцева", None),
+        (5, "Maria", "Зайцева", ""),
+        (6, "Мария", "Зайцева", "Ильинична"),
+        (7, None, "Зайцева", None),
+        (8, "", "Зайцева", None),
+        (9, "Юлия", "Щукина", None),
+        (10, "Yulia", "Shchukina", None),
+    ])
+    got = {r.cust_id: (r.duplicate_of, r.group_size)
+           for r in quality.customer_duplicates(spark, db).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 9: (9, 2), 10: (9, 2)}
+
+
+def test_courier_hourly_load_late_share(spark):
+    db = database(
+        spark,
+        employees=[(1, "Анна", "Белова", None, "Курьер", None, None, None)],
+        orders=[
+            order(1, placed="2000-05-10 12:05:00", due="2000-05-10 13:00:00",
+                  done="2000-05-10 13:30:00"),
+            order(2, placed="2000-05-11 12:55:00", due="2000-05-11 13:00:00",
+                  done="2000-05-11 12:59:00"),
+            order(3, placed="2000-05-11 12:10:00", due="2000-05-11 13:00:00", state="NEW"),
+            order(4, placed="2000-05-11 18:00:00", due="2000-05-11 19:00:00", state="NEW"),
+            order(5, placed="2000-05-11 18:00:00", emp=2),
+            order(6, placed="2000-05-11 18:00:00", emp=None),
+        ],
+    )
+    got = sorted(rows(analytics.courier_hourly_load(spark, db)))
+    assert got == [(1, 12, 3, 2, 1, 0.5), (1, 18, 1, 0, 0, None)]
