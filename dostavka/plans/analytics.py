@@ -23,6 +23,8 @@ TEAM_HEAD_SURNAME_PREFIX = "баранов"
 DISTINCT_SKETCH_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10000
+# Days after a customer's first order within which a further order counts as a return.
+RETURN_WINDOWS = (30, 60, 90)
 
 
 def order_values(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,6 +95,73 @@ def courier_hourly_load(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def customer_retention_by_cohort(
+    spark: SparkSession, source: Source, windows: tuple[int, ...] = RETURN_WINDOWS
+) -> DataFrame:
+    """Per month of customers' first order (the cohort): the number of new customers and,
+    for each window of ``windows`` days, how many and what share ordered again within that
+    many days of their first order (a second order at the same moment counts).
+
+    The first order time per customer is one aggregate; joined back to the orders (one row
+    per customer on the small side), each customer's orders inside each window are counted
+    in a second aggregate, so no customer's orders are gathered in one place.
+    """
+    orders = (
+        open_v1(spark, source)["pd_orders"]
+        .filter(F.col("cust_id").isNotNull())
+        .select("cust_id", "order_date")
+    )
+    first = orders.groupBy("cust_id").agg(F.min("order_date").alias("first_order"))
+    within = {
+        days: F.col("order_date") <= F.col("first_order") + F.make_dt_interval(F.lit(days))
+        for days in windows
+    }
+    per_customer = (
+        orders.join(first, "cust_id")
+        .groupBy("cust_id", "first_order")
+        .agg(*[F.count_if(cond).alias(f"_n{days}") for days, cond in within.items()])
+    )
+    cohorts = per_customer.groupBy(month_start("first_order").alias("cohort_month")).agg(
+        F.count("*").alias("customers"),
+        *[F.count_if(F.col(f"_n{days}") > 1).alias(f"returned_{days}d") for days in windows],
+    )
+    shares = [
+        (F.col(f"returned_{days}d") / F.col("customers")).alias(f"return_share_{days}d")
+        for days in windows
+    ]
+    return cohorts.select(
+        "cohort_month",
+        "customers",
+        *[f"returned_{days}d" for days in windows],
+        *shares,
+    )
+
+
+def area_delivery_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Per district and month of placing, over delivered orders: their number and the
+    approximate median and 90th percentile of minutes from placing to delivery, to set
+    promised deadlines per district.
+
+    The percentiles come from a quantile sketch that each task builds for its rows and
+    merges across tasks (rank error at most 1/``QUANTILE_ACCURACY`` of the group), so a
+    busy district is never sorted or gathered in one task.
+    """
+    t = open_v1(spark, source)
+    minutes = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("exec_date")) / 6.0e7
+    delivered = (
+        t["pd_orders"]
+        .filter(F.col("exec_date").isNotNull())
+        .select("location_id", month_start("order_date").alias("month"), minutes.alias("m"))
+        .join(t["pd_locations"].filter(F.col("area").isNotNull()).select("location_id", "area"),
+              "location_id")
+    )
+    return delivered.groupBy("area", "month").agg(
+        F.count("*").alias("delivered"),
+        F.percentile_approx("m", 0.5, QUANTILE_ACCURACY).alias("median_minutes"),
+        F.percentile_approx("m", 0.9, QUANTILE_ACCURACY).alias("p90_minutes"),
+    )
+
+
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer with orders: number of orders, first and last order time, total value."""
     t = open_v1(spark, source)

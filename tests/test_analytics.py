@@ -58,3 +58,27 @@ def test_late_delivery_model_beats_chance_on_later_orders(spark, sf001):
     assert splits.keys() == {"holdout", "open"}
     bad = scored.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count()
     assert bad == 0
+
+
+def test_area_delivery_time_quantiles_ranks(spark, sf001):
+    got = {(r.area, r.month): r for r in analytics.area_delivery_time_quantiles(spark, sf001).collect()}
+    t = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet"))
+         for n in ("pd_orders", "pd_locations")}
+    minutes = (
+        t["pd_orders"].filter(F.col("exec_date").isNotNull())
+        .join(t["pd_locations"].filter(F.col("area").isNotNull()), "location_id")
+        .select("area", month_start("order_date").alias("month"), "order_date", "exec_date")
+    )
+    groups: dict = {}
+    for r in minutes.collect():
+        groups.setdefault((r.area, r.month), []).append(
+            (r.exec_date - r.order_date).total_seconds() / 60.0)
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].delivered == n
+        for q, value in ((0.5, got[key].median_minutes), (0.9, got[key].p90_minutes)):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) < 1e-9]
+            assert ranks, key
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1

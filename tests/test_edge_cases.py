@@ -287,3 +287,21 @@ def test_courier_hourly_load_late_share(spark):
     )
     got = sorted(rows(analytics.courier_hourly_load(spark, db)))
     assert got == [(1, 12, 3, 2, 1, 0.5), (1, 18, 1, 0, 0, None)]
+
+
+def test_customer_retention_windows_and_ties(spark):
+    db = database(spark, orders=[
+        order(1, placed="2000-01-05 10:00:00", cust=1),
+        order(2, placed="2000-02-04 10:00:00", cust=1),   # exactly 30 days later
+        order(3, placed="2000-01-20 09:00:00", cust=2),
+        order(4, placed="2000-01-20 09:00:00", cust=2),   # a second order at the same moment
+        order(5, placed="2000-01-31 23:00:00", cust=3),
+        order(6, placed="2000-04-15 00:00:00", cust=3),   # 74 days later
+        order(7, placed="2000-02-01 00:00:00", cust=4),
+        order(8, placed="2000-02-01 00:00:00", cust=None),
+    ])
+    got = sorted(rows(analytics.customer_retention_by_cohort(spark, db)))
+    assert got == [
+        (dt.date(2000, 1, 1), 3, 2, 2, 3, 2 / 3, 2 / 3, 1.0),
+        (dt.date(2000, 2, 1), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+    ]
