@@ -48,7 +48,7 @@ def romanized_name(part: Column) -> Column:
     'i' merged. NULL and blank parts give ''."""
     text = F.lower(F.trim(F.regexp_replace(F.coalesce(part, F.lit("")), r"\s+", " ")))
     for cyrillic, latin in ROMANIZED_DIGRAPHS:
-        text = F.regexp_replace(text, cyrillic, latin)
+        text = F.replace(text, F.lit(cyrillic), F.lit(latin))
     text = F.translate(text, ROMANIZED_FROM, ROMANIZED_TO)
     return F.regexp_replace(F.translate(text, "y", "i"), "i+", "i")
 
