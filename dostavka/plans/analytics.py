@@ -162,6 +162,37 @@ def area_delivery_time_quantiles(spark: SparkSession, source: Source) -> DataFra
     )
 
 
+def product_repeat_purchase(spark: SparkSession, source: Source) -> DataFrame:
+    """Per existing product: how many customers bought it, how many of them bought it in
+    two or more different orders, and that share, to pick products for reminders.
+
+    Lines are reduced to distinct (product, customer, order) before counting, so repeated
+    lines and several lines of one order count once; a busy product is combined inside each
+    task before any shuffle.
+    """
+    t = open_v1(spark, source)
+    bought = (
+        t["pd_order_details"]
+        .select("order_id", "product_id")
+        .join(t["pd_products"].select("product_id"), "product_id", "left_semi")
+        .join(
+            t["pd_orders"].filter(F.col("cust_id").isNotNull()).select("order_id", "cust_id"),
+            "order_id",
+        )
+        .distinct()
+    )
+    per_buyer = bought.groupBy("product_id", "cust_id").agg(F.count("*").alias("_orders"))
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.count_if(F.col("_orders") > 1).alias("repeat_buyers")
+    )
+    return per_product.select(
+        "product_id",
+        "buyers",
+        "repeat_buyers",
+        (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"),
+    )
+
+
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer with orders: number of orders, first and last order time, total value."""
     t = open_v1(spark, source)
