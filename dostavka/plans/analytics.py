@@ -221,6 +221,48 @@ def area_monthly_orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+# Names of the cube levels, by Spark's grouping id over (month, category_name).
+ROLLUP_LEVELS = {0: "month_category", 1: "month", 2: "category", 3: "all"}
+
+
+def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines and revenue by category name and month of placing, with per-month,
+    per-category and grand totals; ``level`` says which of the four a row is.
+
+    Lines of existing products in existing orders count; a product without a known category
+    falls under a NULL category name. Lines are first summed per (month, category), so the
+    cube expands only those sums, not every line.
+    """
+    t = open_v1(spark, source)
+    lines = (
+        t["pd_order_details"]
+        .join(t["pd_products"].select("product_id", "category_id", "price"), "product_id")
+        .join(t["pd_orders"].select("order_id", "order_date"), "order_id")
+        .join(t["pd_categories"].select("category_id", "category_name"), "category_id", "left")
+    )
+    monthly = lines.groupBy(month_start("order_date").alias("month"), "category_name").agg(
+        F.count("*").alias("lines"), F.sum(line_value()).alias("revenue")
+    )
+    return (
+        monthly.cube("month", "category_name")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.grouping_id().alias("_level"),
+        )
+        .select(
+            "month",
+            "category_name",
+            F.element_at(
+                F.create_map(*[F.lit(x) for kv in ROLLUP_LEVELS.items() for x in kv]),
+                F.col("_level").cast("int"),
+            ).alias("level"),
+            "lines",
+            "revenue",
+        )
+    )
+
+
 def product_pair_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For every pair of products bought together, the number of orders holding both."""
     lines = open_v1(spark, source)["pd_order_details"]
