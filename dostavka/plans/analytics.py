@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dostavka.functions import full_name, line_value, month_start
 from dostavka.operators import assign_keys, chain_top, pair_counts, single_value
@@ -23,6 +23,7 @@ TEAM_HEAD_SURNAME_PREFIX = "баранов"
 DISTINCT_SKETCH_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10000
+MICROSECONDS_PER_MINUTE = 60_000_000.0
 # Days after a customer's first order within which a further order counts as a return.
 RETURN_WINDOWS = (30, 60, 90)
 
@@ -193,6 +194,50 @@ def product_repeat_purchase(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def order_lead_time_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
+    """Per ISO weekday (1 Monday .. 7 Sunday) and hour of placing: orders, delivered and
+    late orders, and the mean promised and actual minutes from placing to the deadline and
+    to delivery, to staff the kitchen and couriers by time of week.
+
+    Means are exact sums of microseconds divided once, so they do not depend on how the
+    rows are split across tasks.
+    """
+    orders = open_v1(spark, source)["pd_orders"]
+    placed, deadline, done = F.col("order_date"), F.col("delivery_date"), F.col("exec_date")
+    timed = orders.select(
+        (F.weekday(placed) + 1).alias("weekday"),
+        F.hour(placed).alias("hour_of_day"),
+        done.isNotNull().alias("_delivered"),
+        (done > deadline).alias("_late"),
+        F.timestamp_diff("MICROSECOND", placed, deadline).alias("_promised"),
+        F.timestamp_diff("MICROSECOND", placed, done).alias("_actual"),
+    )
+    counted = timed.groupBy("weekday", "hour_of_day").agg(
+        F.count("*").alias("orders"),
+        F.count_if("_delivered").alias("delivered"),
+        F.count_if("_late").alias("late"),
+        F.sum("_promised").alias("_promised_sum"),
+        F.count("_promised").alias("_promised_n"),
+        F.sum("_actual").alias("_actual_sum"),
+        F.count("_actual").alias("_actual_n"),
+    )
+
+    def mean_minutes(total: str, n: str) -> Column:
+        return F.when(
+            F.col(n) > 0, F.col(total).cast("double") / (F.col(n) * MICROSECONDS_PER_MINUTE)
+        )
+
+    return counted.select(
+        "weekday",
+        "hour_of_day",
+        "orders",
+        "delivered",
+        "late",
+        mean_minutes("_promised_sum", "_promised_n").alias("mean_promised_minutes"),
+        mean_minutes("_actual_sum", "_actual_n").alias("mean_actual_minutes"),
+    )
+
+
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer with orders: number of orders, first and last order time, total value."""
     t = open_v1(spark, source)
