@@ -10,6 +10,18 @@ It is exactly-once under failures: the streaming checkpoint fixes each batch's i
 offsets and its state version, so a batch replayed after a crash emits exactly the same
 rows as the lost attempt. Rows of a half-written attempt are therefore correct values of
 that batch, and duplicates of one (key, batch) are identical; reading keeps one.
+
+Layout of an output folder:
+
+- ``changes/`` holds the rows of every batch, partitioned by batch id;
+- ``snapshots/`` holds compacted tables: the latest row per key up to some batch;
+- ``compactions/`` is a small log with one row per finished snapshot (``upto``, ``path``).
+
+:func:`compact` writes a snapshot and only then logs it, so a stopped compaction is never
+read. Readers take the latest logged snapshot plus the change partitions after it, which
+partition pruning finds without listing older batches; the work of a read therefore stays
+bounded by the table size and the batches since the last compaction, however long the
+stream has run. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,15 +29,22 @@ from __future__ import annotations
 import glob as _glob
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dostavka.sources.tables import shared_work_dir
 
 BATCH_COLUMN = "_batch_id"
+CHANGES, SNAPSHOTS, COMPACTIONS = "changes", "snapshots", "compactions"
+COMPACTIONS_SCHEMA = StructType(
+    [StructField("upto", LongType()), StructField("path", StringType())]
+)
+# Batches appended after the last snapshot before a run compacts the output.
+COMPACT_AFTER = 20
 
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
@@ -46,30 +65,98 @@ def append_changes(output: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending a batch's changed rows, tagged with its id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).parquet(output)
+        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(f"{output}/{CHANGES}")
 
     return write
 
 
-def read_latest(
-    spark: SparkSession, output: str, keys: Sequence[str], schema: StructType
-) -> DataFrame:
-    """Per key, the values of the latest batch that changed it. ``schema`` is the schema of
-    the rows the stream emits; an output without any batch yet reads as empty."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``; empty when nothing was written yet."""
     try:
-        changes = spark.read.schema(full).parquet(output)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        changes = spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+
+
+def latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """``(upto, path)`` of the newest logged snapshot of ``output``, if any."""
+    log = _read(spark, f"{output}/{COMPACTIONS}", COMPACTIONS_SCHEMA)
+    newest = log.orderBy(F.col("upto").desc(), F.col("path")).limit(1).collect()
+    return (newest[0]["upto"], newest[0]["path"]) if newest else None
+
+
+def _latest_rows(
+    spark: SparkSession,
+    output: str,
+    keys: Sequence[str],
+    schema: StructType,
+    upto: int | None = None,
+) -> DataFrame:
+    """Per key, the row of the latest batch (at most ``upto``), batch id included."""
+    full = _with_batch(schema)
+    changes = _read(spark, f"{output}/{CHANGES}", full)
+    snapshot = latest_snapshot(spark, output)
+    if snapshot is not None:
+        after = changes.filter(F.col(BATCH_COLUMN) > snapshot[0])
+        changes = _read(spark, snapshot[1], full).unionByName(after)
+    if upto is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+        F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_row")
     )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+
+
+def read_latest(
+    spark: SparkSession, output: str, keys: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Per key, the values of the latest batch that changed it. ``schema`` is the schema of
+    the rows the stream emits; an output without any batch yet reads as empty."""
+    return _latest_rows(spark, output, keys, schema).drop(BATCH_COLUMN)
+
+
+def compact(
+    spark: SparkSession, output: str, keys: Sequence[str], schema: StructType
+) -> int | None:
+    """Write the latest row per key, up to the newest batch now in ``output``, as a new
+    snapshot and log it; return that batch id (None when there was nothing new)."""
+    snapshot = latest_snapshot(spark, output)
+    changes = _read(spark, f"{output}/{CHANGES}", _with_batch(schema))
+    if snapshot is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) > snapshot[0])
+    upto = changes.agg(F.max(BATCH_COLUMN).alias("upto")).first()["upto"]
+    if upto is None:
+        return None
+    path = f"{output}/{SNAPSHOTS}/upto-{upto}-{uuid.uuid4().hex[:12]}"
+    _latest_rows(spark, output, keys, schema, upto=upto).write.parquet(path)
+    entry = spark.createDataFrame([(upto, path)], COMPACTIONS_SCHEMA)
+    entry.write.mode("append").parquet(f"{output}/{COMPACTIONS}")
+    return upto
+
+
+def compact_if_due(
+    spark: SparkSession,
+    output: str,
+    keys: Sequence[str],
+    schema: StructType,
+    after: int = COMPACT_AFTER,
+) -> int | None:
+    """Compact ``output`` when at least ``after`` batches arrived since its last snapshot."""
+    snapshot = latest_snapshot(spark, output)
+    changes = _read(spark, f"{output}/{CHANGES}", _with_batch(schema)).select(BATCH_COLUMN)
+    if snapshot is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) > snapshot[0])
+    if changes.distinct().count() < after:
+        return None
+    return compact(spark, output, keys, schema)
 
 
 def default_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

@@ -19,6 +19,8 @@ from dostavka.functions import line_value
 from dostavka.sources.schemas import ORDER_DETAILS, PRODUCTS
 from dostavka.sources.tables import read_table
 from dostavka.streaming.changelog import (
+    COMPACT_AFTER,
+    compact_if_due,
     default_locations,
     read_latest,
     run_until_caught_up,
@@ -40,13 +42,15 @@ def stream_order_totals(
     output: str | None = None,
     checkpoint: str | None = None,
     products_source: str | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Bring the order-totals table up to date with every line file now in ``source`` and
     return it: one row per order with lines of existing products.
 
     ``source`` holds ``pd_order_details`` as a folder of appended files (or files named
     ``pd_order_details*.parquet``); products are read from ``products_source`` (default:
-    the same folder).
+    the same folder). The output is compacted once ``compact_after`` batches have arrived
+    since its last snapshot.
     """
     default_output, default_checkpoint = default_locations(spark, "order_totals", source)
     output = output or default_output
@@ -55,4 +59,5 @@ def stream_order_totals(
     lines = stream_table(spark, source, "pd_order_details", ORDER_DETAILS)
     updates = order_total_updates(lines, products)
     run_until_caught_up(updates, output, checkpoint)
+    compact_if_due(spark, output, ["order_id"], updates.schema, compact_after)
     return read_latest(spark, output, ["order_id"], updates.schema)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dostavka.sources.schemas import ORDERS
+from dostavka.streaming.changelog import compact, latest_snapshot
 from dostavka.streaming.daily_status import stream_daily_delivery_status
 from dostavka.streaming.order_totals import stream_order_totals
 from tests.builders import order
@@ -74,3 +76,32 @@ def test_daily_status_equals_batch_counts(spark, sf0001):
     )
     assert _collect(result, "day") == _collect(expected, "day")
 
+
+
+@pytest.mark.parametrize("compact_after", [1, 2])
+def test_order_totals_with_compaction(spark, sf0001, compact_after):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "in")
+    lines = spark.read.parquet(os.path.join(sf0001, "pd_order_details.parquet"))
+    products = spark.read.parquet(os.path.join(sf0001, "pd_products.parquet"))
+    products.write.parquet(os.path.join(source, "pd_products"))
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    folder = os.path.join(source, "pd_order_details")
+    expected_so_far = None
+    for part in lines.randomSplit([0.4, 0.3, 0.2, 0.1], seed=5):
+        part.write.mode("append").parquet(folder)
+        result = stream_order_totals(
+            spark, source, output=out, checkpoint=ck, compact_after=compact_after
+        )
+        seen = spark.read.parquet(folder)
+        expected_so_far = (
+            seen.join(products.select("product_id", "price"), "product_id")
+            .groupBy("order_id")
+            .agg(F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)")
+                 .alias("order_total"))
+        )
+        assert _collect(result, "order_id") == _collect(expected_so_far, "order_id")
+    snapshot = latest_snapshot(spark, out)
+    assert snapshot is not None and snapshot[0] >= 2
+    # a snapshot alone holds the whole table up to its batch
+    assert compact(spark, out, ["order_id"], result.schema) is None
