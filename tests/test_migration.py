@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dostavka.plans import audits, migration, reports
 from dostavka.sources import SchemaMismatch, open_v1
 from dostavka.sources.publish import read_published
+from tests.oracle import assert_same_rows, reference_sql
 
 
 def _rows(df):
@@ -73,3 +74,12 @@ def test_v2_keys_pass_their_rules(spark, sf0001):
     report = {r.rule_name: r.violations
               for r in audits.audit_primary_keys(spark, sf0001).collect()}
     assert report == {"pk_phone_id": 0, "pk_post_id": 0, "pk_employee_post_id": 0, "pk_area_id": 0}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_migration_row_counts_match_reference_sql(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "v2")
+    assert_same_rows(
+        audits.migrate_v1_to_v2(spark, folder, target), reference_sql("migrate_v1_to_v2"), folder
+    )
