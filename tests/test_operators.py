@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -184,3 +185,10 @@ def test_create_table_then_insert_select_round_trip(spark, scratch_dir):
     insert_select(empty, rows).write.mode("append").parquet(path)
     back = sorted(map(tuple, spark.read.schema(POSTS).parquet(path).collect()), key=repr)
     assert back == sorted([(None, "Курьер"), (None, None)], key=repr)
+
+
+def test_pair_counts_sliced_equal_unsliced_on_tables(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "pd_order_details.parquet"))
+    whole = pair_counts(lines, "order_id", "product_id", "a", "b")
+    sliced = pair_counts(lines, "order_id", "product_id", "a", "b", slice_size=2)
+    assert whole.exceptAll(sliced).isEmpty() and sliced.exceptAll(whole).isEmpty()
