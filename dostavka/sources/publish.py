@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -74,7 +75,17 @@ def publish(
     from the written files.
     """
     now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-    rows = [(attempt, now, name, df.count()) for name, df in written.items()]
+    counts = reduce(
+        DataFrame.unionByName,
+        [
+            df.agg(F.count("*").alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+            for name, df in written.items()
+        ],
+    )
+    # one job counts every table; one row per table reaches the driver
+    rows = [(attempt, now, r["table_name"], r["row_count"]) for r in counts.collect()]
     entry = spark.createDataFrame(rows, schema=_LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_join(target, PUBLICATIONS))
     return entry.select("table_name", "row_count")
