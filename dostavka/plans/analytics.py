@@ -238,6 +238,31 @@ def order_lead_time_by_weekday(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def late_delivery_by_order_size(spark: SparkSession, source: Source) -> DataFrame:
+    """Per number of distinct products in an order (0 for orders without a product line):
+    delivered orders, late ones and the late share, to see whether big orders miss their
+    deadlines. Sizes are counted per order first, so the final grouping moves one row per
+    order."""
+    t = open_v1(spark, source)
+    sizes = (
+        t["pd_order_details"]
+        .filter(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("distinct_products"))
+    )
+    delivered = t["pd_orders"].filter(F.col("exec_date").isNotNull())
+    sized = delivered.join(sizes, "order_id", "left").withColumn(
+        "distinct_products", F.coalesce("distinct_products", F.lit(0))
+    )
+    counted = sized.groupBy("distinct_products").agg(
+        F.count("*").alias("delivered"),
+        F.count_if(F.col("exec_date") > F.col("delivery_date")).alias("late"),
+    )
+    return counted.withColumn("late_share", F.col("late") / F.col("delivered"))
+
+
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer with orders: number of orders, first and last order time, total value."""
     t = open_v1(spark, source)
