@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from dostavka.llm.common import bounded, map_texts, new_folder, read, tokenizer_file
 
-#: Lower-case Latin letters that no normalization changes: a word of them is one pre-token.
-PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
-ENDINGS = b".,;:!?"
+#: Latin letters that normalization only lower-cases: a word of them is one pre-token.
+PLAIN_WORD = re.compile("[a-zA-Zß-öø-ÿÀ-ÖØ-Þ]+").fullmatch
+#: After a letter or digit these start a pre-token of their own.
+ENDINGS = ".,;:!?#*$%&|<>"
 
 
 class WordEncoder:
@@ -43,7 +44,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        letters = [chr(c) for c in range(0xDF, 0x100) if PLAIN_WORD(chr(c))]
+        letters = [chr(c) for c in range(0xDF, 0x100) if chr(c) != "÷"]
         self.byte_letters = {ord(c): to_bytes(c)[0][0] for c in letters}
 
     def library(self, text: str) -> bytes:
@@ -54,11 +55,12 @@ class WordEncoder:
         ids = self.known.get(word)
         if ids is not None:
             return ids
-        stem = word.rstrip(ENDINGS)
-        if stem != word and stem[-1:].isalnum():
-            ids = self.word(stem) + self.word(word[len(stem) :])
-        elif PLAIN_WORD(text := word.decode()):
-            tokens = self.tokenizer.model.tokenize(text.translate(self.byte_letters))
+        text = word.decode()
+        stem = text.rstrip(ENDINGS)
+        if stem != text and stem[-1:].isalnum():
+            ids = self.word(stem.encode()) + self.word(text[len(stem) :].encode())
+        elif PLAIN_WORD(text):
+            tokens = self.tokenizer.model.tokenize(text.lower().translate(self.byte_letters))
             ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
         else:
             ids = self.library(text)
@@ -70,7 +72,7 @@ class WordEncoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if b"<|" in text:
             return self.library(text.decode())
-        known, words = bounded(self.known), text.lower().split()
+        known, words = bounded(self.known, 700_000), text.lower().split()
         return b"".join([known.get(w) or self.word(w) for w in words])
 
 
