@@ -19,7 +19,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from dostavka.llm.common import bounded, map_texts, read, tokenizer_file
+from dostavka.llm.common import bounded, held, map_texts, read, tokenizer_file
 
 #: The split pattern published with the rank files; white space by its Unicode property.
 SPLIT = (
@@ -69,7 +69,7 @@ class PrefixEncoder:
         known = self.adjacent.get(key)
         if known is None:
             data = self.tokens[left] + self.tokens[right]
-            known = bounded(self.adjacent, 2_000_000)[key] = self.merged(data) == [left, right]
+            known = bounded(self.adjacent, 500_000)[key] = self.merged(data) == [left, right]
         return known
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
@@ -144,7 +144,7 @@ class TextEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        bounded(self.known_units), bounded(self.known_pieces)
+        bounded(self.known_units, 250_000), bounded(self.known_pieces, 250_000)
         if WIDE_SPACE.search(text):
             return b"".join([self.piece(p.encode()) for p in self.split(text.decode())])
         units, known = self.units(text), self.known_units
@@ -157,14 +157,9 @@ class TextEncoder:
         return b"".join(map(self.prefixes.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a rank file; a Python worker keeps it for its later tasks."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(load_ranks(path))
-    return _encoders[path]
+    """The encoder of a rank file, shared by the tasks of a Python worker."""
+    return held(("bytes", path), lambda: TextEncoder(load_ranks(path)))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:

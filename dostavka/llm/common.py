@@ -84,6 +84,18 @@ def byte_slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
+_held: dict[object, object] = {}
+
+
+def held(key: object, make: Callable[[], object]):
+    """What ``make`` returns, kept by a Python worker for its next tasks with the same ``key``.
+    It keeps one such object, so the steps of a job don't add up their memory."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def bounded(cache: dict, most: int = 400_000) -> dict:
     """``cache``, emptied if it has grown over ``most`` entries: memory stays bounded."""
     if len(cache) > most:

@@ -17,12 +17,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dostavka.llm.common import bounded, map_texts, read, tokenizer_file
+from dostavka.llm.common import bounded, held, map_texts, read, tokenizer_file
 
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+").findall
 #: Longer words are cut into parts of this many letters, which keeps sums above underflow.
 LONGEST = 32
+#: Words that are scored at once.
+BLOCK = 5_000
 #: Probability of a letter that the vocabulary lacks, in every language.
 ANY_LETTER = 1e-8
 
@@ -51,10 +53,11 @@ class Lattice:
         letters = np.repeat(np.arange(len(words)), sizes)
         at = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.sizes = sizes
-        self.word = np.concatenate([np.array(word, np.int64), letters])
-        self.start = np.concatenate([np.array(start, np.int64), at])
-        self.end = np.concatenate([np.array(end, np.int64), at + 1])
-        self.piece = np.concatenate([np.array(piece, np.int64), np.full(len(letters), n_pieces)])
+        unknown = np.full(len(letters), n_pieces)
+        self.word, self.start, self.end, self.piece = (
+            np.concatenate([np.array(known, np.int32), any_letter], dtype=np.int32, casting="unsafe")
+            for known, any_letter in ((word, letters), (start, at), (end, at + 1), (piece, unknown))
+        )
 
     def sweep(self, weights: np.ndarray, to: np.ndarray, out_of: np.ndarray, first: np.ndarray, steps):
         """Sums over all paths from ``first``; ``weights``: one row per place."""
@@ -115,7 +118,7 @@ def fit(
     for language, word, n in counts:
         for part in parts(word):
             times.setdefault(part, np.zeros(len(languages)))[column[language]] += n
-    words, found, size = list(times), automaton(pieces), 20_000
+    words, found, size = list(times), automaton(pieces), BLOCK
     blocks = [
         (Lattice(words[i : i + size], found, len(pieces)), np.array([times[w] for w in words[i : i + size]]))
         for i in range(0, len(words), size)
@@ -153,17 +156,17 @@ class Scorer:
         cut = [parts(w) for w in words]
         flat = [p for ps in cut for p in ps]
         scores = np.zeros((len(flat), len(self.model.languages)))
-        for i in range(0, len(flat), 20_000):
-            places = Lattice(flat[i : i + 20_000], self.found, len(self.model.pieces))
+        for i in range(0, len(flat), BLOCK):
+            places = Lattice(flat[i : i + BLOCK], self.found, len(self.model.pieces))
             sums = places.forward(self.model.probabilities[places.piece])
-            scores[i : i + 20_000] = np.log(sums[np.arange(len(places.sizes)), places.sizes])
+            scores[i : i + BLOCK] = np.log(sums[np.arange(len(places.sizes)), places.sizes])
         firsts = np.cumsum([0, *map(len, cut[:-1])])
         self.row.update(zip(words, range(len(self.table), len(self.table) + len(words))))
         self.table = np.concatenate([self.table, np.add.reduceat(scores, firsts, axis=0)])
 
     def predict(self, texts: list[bytes | None]) -> dict[str, list]:
         """Most likely language and its posterior, or ``und`` and 0 without a letter."""
-        if not bounded(self.row):
+        if not bounded(self.row, 250_000):
             self.table = self.table[:0]
         words = [WORDS((t or b"").decode("utf-8", "replace").lower()) for t in texts]
         unseen = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in self.row]
@@ -182,15 +185,9 @@ class Scorer:
         return out
 
 
-_scorers: dict[str, Scorer] = {}
-
-
 def scorer(model: LanguageModel) -> Scorer:
-    """The scorer of ``model``; a Python worker keeps that of the last model it met."""
-    if model.key not in _scorers:
-        _scorers.clear()
-        _scorers[model.key] = Scorer(model)
-    return _scorers[model.key]
+    """The scorer of ``model``, shared by the tasks of a Python worker."""
+    return held(("languages", model.key), lambda: Scorer(model))
 
 
 def held_out() -> F.Column:
@@ -198,7 +195,7 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, pieces: list[str], per_language: int = 400) -> LanguageModel:
+def train(docs: DataFrame, pieces: list[str], per_language: int = 200) -> LanguageModel:
     """Fit on about ``per_language`` documents of each language, drawn by a hash of their id.
 
     Only rows with a text and a language count, and none that ``held_out`` sets aside. The

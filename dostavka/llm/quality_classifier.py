@@ -57,7 +57,7 @@ class Features:
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column] * self.value, self.shape[0]) + weights[-1]
 
-    def fit(self, target: np.ndarray, importance: np.ndarray, steps: int = 300, decay: float = 1e-3) -> np.ndarray:
+    def fit(self, target: np.ndarray, importance: np.ndarray, steps: int = 200, decay: float = 1e-3) -> np.ndarray:
         """Logistic regression; the last weight is the intercept. Rows of no importance don't
         count."""
         weights = np.zeros(self.shape[1] + 1)
@@ -101,7 +101,7 @@ def metadata_values() -> F.Column:
     return F.array(*known)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, rounds: int = 3) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, rounds: int = 2) -> QualityModel:
     """Fit on about ``sample`` labelled documents and as many others, drawn by a hash of their
     id; no other row reaches the caller's process.
 

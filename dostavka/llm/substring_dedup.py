@@ -19,7 +19,6 @@ number of copies in it, and the answer is one bit a question.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dostavka.llm.common import read
+from dostavka.llm.common import held, read
 
 #: Odd bases of the polynomial hashes, modulo 2**64: of bytes, of words, and a second of words.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
@@ -42,11 +41,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=8)
 def powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n + 1, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+    """At least the first ``n`` powers of ``base``."""
+    known = held("powers", dict)
+    if len(known.get(base, ())) < n:
+        factors = np.full(n + 1, base, np.uint64)
+        factors[0] = 1
+        known[base] = np.multiply.accumulate(factors)
+    return known[base]
 
 
 class Rolling:

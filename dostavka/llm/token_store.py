@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dostavka.llm.common import bounded, map_texts, new_folder, read, tokenizer_file
+from dostavka.llm.common import bounded, held, map_texts, new_folder, read, tokenizer_file
 
 #: Latin letters that normalization only lower-cases: a word of them is one pre-token.
 PLAIN_WORD = re.compile("[a-zA-Zß-öø-ÿÀ-ÖØ-Þ]+").fullmatch
@@ -72,18 +72,13 @@ class WordEncoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if b"<|" in text:
             return self.library(text.decode())
-        known, words = bounded(self.known, 700_000), text.lower().split()
+        known, words = bounded(self.known, 500_000), text.lower().split()
         return b"".join([known.get(w) or self.word(w) for w in words])
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it for its later tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    """The encoder of a tokenizer file, shared by the tasks of a Python worker."""
+    return held(("words", path), lambda: WordEncoder(path))
 
 
 def write_tokens(
