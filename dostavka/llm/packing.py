@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dostavka.llm.common import map_texts, read, tokenizer_file
+from dostavka.llm.common import map_texts, read, stored, tokenizer_file
 from dostavka.llm.token_store import encoder
 
 
@@ -127,7 +127,8 @@ def measured(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
     """``pack`` for documents with a text: counts tokens and finds copies first."""
-    return pack(measured(docs, tokenizer_file("word_bpe_49k.json", tokenizers)), capacity)
+    sizes = measured(docs, tokenizer_file("word_bpe_49k.json", tokenizers))
+    return pack(stored(sizes, "token-counts"), capacity)
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
