@@ -80,16 +80,17 @@ class PrefixEncoder:
         back = max(0, start - self.width)
         adjacent, apart = self.adjacent, self.stay_apart
         for end, (size, token) in self.found.iter(data.decode("latin-1"), back):
-            if end != len(last):
+            if end != start:  # the token that ends here is known already
                 continue
-            before = end - size
-            if before < 0:
-                last.append(token)
-            else:
-                left = last[before]
-                ok = adjacent.get((left, token))
-                if ok or ok is None and apart(left, token):
-                    last.append(token)
+            if end >= size:
+                pair = (last[end - size], token)
+                ok = adjacent.get(pair)
+                if ok is None:
+                    ok = apart(*pair)
+                if not ok:
+                    continue
+            last.append(token)
+            start += 1
         return last
 
     def edited(self, old: bytes, last: list[int], new: bytes) -> list[int]:
@@ -137,14 +138,18 @@ class TextEncoder:
     def unit(self, unit: bytes) -> bytes:
         ids = self.known_units.get(unit)
         if ids is None:
-            ids = b"".join([self.piece(p.encode()) for p in self.split(unit.decode())])
+            pieces = self.split(unit.decode())
+            if len(pieces) == 1:
+                ids = np.array(self.prefixes.encode(unit), dtype="<u4").tobytes()
+            else:
+                ids = b"".join([self.piece(p.encode()) for p in pieces])
             if len(unit) < 100:
                 self.known_units[unit] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        bounded(self.known_units, 250_000), bounded(self.known_pieces, 250_000)
+        bounded(self.known_units, 800_000), bounded(self.known_pieces, 400_000)
         if WIDE_SPACE.search(text):
             return b"".join([self.piece(p.encode()) for p in self.split(text.decode())])
         units, known = self.units(text), self.known_units
