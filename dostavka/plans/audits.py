@@ -23,6 +23,7 @@ from dostavka.operators import (
 )
 from dostavka.operators.constraints import Rule
 from dostavka.plans.migration import Source, V2Tables, open_v2
+from dostavka.plans.views import register_report_views
 from dostavka.sources import open_v1, shared_work_dir
 from dostavka.sources.publish import new_attempt, publish, write_tables
 
@@ -170,7 +171,8 @@ def migrate_v1_to_v2(
     V2 tables into a new attempt folder of ``target``, computes the 31-rule report over the
     written tables and stores it beside them, and only then publishes the attempt. Rule
     violations are reported, not repaired, and do not stop the publication. A stopped run
-    publishes nothing; running again yields the same V2.
+    publishes nothing; running again yields the same V2. At the end the report views are
+    registered on the new state.
     """
     v1 = open_v1(spark, source)
     if target is None:
@@ -183,4 +185,5 @@ def migrate_v1_to_v2(
     report = violation_report(written, all_rules())
     written.update(write_tables(spark, folder, {RULE_REPORT: report.coalesce(1)}))
     entry = publish(spark, target, attempt, written)
+    register_report_views(spark, target)
     return entry.filter(F.col("table_name") != RULE_REPORT)

@@ -191,6 +191,14 @@ class V2Tables(Mapping[str, DataFrame]):
         return len(V2_SCHEMAS)
 
 
+def lines_to_join(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Order lines for reports that join them to ``pd_orders`` of the V2 state ``t``.
+
+    The join itself drops the lines of cancelled orders, so where V2 is derived on the fly
+    these are the lines before the purge: they move through one join less."""
+    return t.v1["pd_order_details"] if isinstance(t, V2Tables) else t["pd_order_details"]
+
+
 def open_v2(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     """The V2 tables from ``source``.
 

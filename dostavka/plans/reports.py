@@ -26,7 +26,7 @@ from dostavka.functions import (
     rounded_mean_of_money,
 )
 from dostavka.operators import co_occurring, top_with_ties
-from dostavka.plans.migration import Source, open_v2
+from dostavka.plans.migration import Source, lines_to_join, open_v2
 from dostavka.sources import open_v1
 
 DEFAULT_AS_OF = _dt.date(2024, 11, 15)
@@ -46,11 +46,12 @@ LARGE_ORDER_ABOVE = 5000
 BIG_LINE_FROM = 3000
 
 
-def _priced_lines(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Order lines of existing products with ``value = price * quantity``."""
+def _priced_lines(t: Mapping[str, DataFrame], lines: DataFrame | None = None) -> DataFrame:
+    """Order lines (by default all of ``t``) of existing products with
+    ``value = price * quantity``."""
     products = t["pd_products"].select("product_id", "price", "category_id")
     return (
-        t["pd_order_details"]
+        (t["pd_order_details"] if lines is None else lines)
         .join(products, "product_id")
         .withColumn("value", line_value())
     )
@@ -133,7 +134,7 @@ def _delivery_report(
 ) -> DataFrame:
     products = t["pd_products"].select("product_id", "price")
     totals = (
-        t["pd_order_details"]
+        lines_to_join(t)
         .join(products, "product_id", "left")
         .groupBy("order_id")
         .agg(round_money(F.sum(line_value())).alias("total"))
@@ -189,7 +190,7 @@ def _per_order_lines(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per order with priced lines: ``n`` priced lines and ``v`` their summed value, joined
     to the existing order's dates and state. Lines are summed per order before the join,
     so the join and every later grouping move one row per order, not one per line."""
-    per_order = _priced_lines(t).groupBy("order_id").agg(
+    per_order = _priced_lines(t, lines_to_join(t)).groupBy("order_id").agg(
         F.count("*").alias("n"), F.sum("value").alias("v")
     )
     orders = t["pd_orders"].select(
@@ -338,7 +339,7 @@ def bought_together_in_summer(spark: SparkSession, source: Source) -> DataFrame:
         .select("product_id")
     )
     summer = t["pd_orders"].filter(F.month("delivery_date").isin(6, 7, 8)).select("order_id")
-    lines = t["pd_order_details"].select("order_id", "product_id")
+    lines = lines_to_join(t).select("order_id", "product_id")
     anchors = lines.join(pizzas, "product_id", "left_semi").join(summer, "order_id", "left_semi")
     bought = co_occurring(lines, anchors.select("order_id"), "order_id")
     return (

@@ -19,6 +19,7 @@ distributed aggregations over the training rows.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
@@ -26,9 +27,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dostavka.functions import line_value
+from dostavka.plans.quality import normalized_area
 from dostavka.sources import open_v1, shared_work_dir
 
 Source = str | Mapping[str, DataFrame]
@@ -38,12 +40,19 @@ WINDOW_EDGES = [
     -float("inf"), 0.0, 30.0, 50.0, 65.0, 80.0, 100.0, 130.0, 300.0, 1440.0, float("inf")
 ]
 TRAIN_SHARE = 0.8
+# The moment for which open orders are scored, and the states an open order can be in.
+DEFAULT_AS_OF = _dt.datetime(2024, 11, 15)
+LIVE_STATES = ("NEW", "PENDING", "DELIVERING")
 # Weight, in deliveries, of the overall late rate in a courier's smoothed rate.
 COURIER_PRIOR_WEIGHT = 20.0
 
 
-def order_features(t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per order with its label (NULL while undelivered) and raw features."""
+def order_features(
+    t: Mapping[str, DataFrame], as_of: _dt.datetime | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """One row with raw features per delivered order, labelled late or not, and per open order
+    (label NULL): one in a live state that is due after ``as_of``. Orders without a deadline
+    can't be late and are left out."""
     products = t["pd_products"].select("product_id", "price")
     size = (
         t["pd_order_details"]
@@ -55,7 +64,12 @@ def order_features(t: Mapping[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum(line_value()), F.lit(0)).cast("double").alias("value"),
         )
     )
-    orders = t["pd_orders"].filter(F.col("delivery_date").isNotNull())
+    live = F.upper(F.trim("order_state")).isin(*LIVE_STATES) & (
+        F.col("delivery_date") > F.lit(str(as_of)).cast("timestamp_ntz")
+    )
+    orders = t["pd_orders"].filter(
+        F.col("delivery_date").isNotNull() & (F.col("exec_date").isNotNull() | live)
+    )
     window = F.timestamp_diff("SECOND", F.col("order_date"), F.col("delivery_date")) / 60.0
     late = F.when(F.col("exec_date").isNotNull(), F.col("exec_date") > F.col("delivery_date"))
     return (
@@ -65,7 +79,7 @@ def order_features(t: Mapping[str, DataFrame]) -> DataFrame:
             "order_id",
             "order_date",
             "emp_id",
-            F.when(F.length("area") > 0, F.col("area")).otherwise(F.lit("(none)")).alias("area"),
+            F.when(F.length("area") > 0, normalized_area(F.col("area"))).otherwise("(none)").alias("area"),
             window.alias("window_minutes"),
             F.hour("order_date").cast("double").alias("hour"),
             F.dayofweek("order_date").cast("double").alias("weekday"),
@@ -77,17 +91,20 @@ def order_features(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _with_courier_rate(rows: DataFrame, train: DataFrame) -> DataFrame:
+def _with_courier_rate(rows: DataFrame, train: DataFrame, cutoff: Column) -> DataFrame:
     overall = train.agg(F.avg(F.col("late").cast("double")).alias("p"))
     rates = train.filter(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(
         F.count("*").alias("n"), F.sum(F.col("late").cast("double")).alias("k")
     )
     prior = overall.scalar()
-    smoothed = (F.col("k") + F.lit(COURIER_PRIOR_WEIGHT) * prior) / (
-        F.col("n") + F.lit(COURIER_PRIOR_WEIGHT)
+    # A training row doesn't count towards its own rate, which would give its label away.
+    own = F.coalesce((F.col("late").isNotNull() & (F.col("order_date") < cutoff)).cast("int"), F.lit(0))
+    k = F.col("k") - own * F.coalesce(F.col("late").cast("int"), F.lit(0))
+    smoothed = (k + F.lit(COURIER_PRIOR_WEIGHT) * prior) / (
+        F.col("n") - own + F.lit(COURIER_PRIOR_WEIGHT)
     )
-    rated = rows.join(rates.select("emp_id", smoothed.alias("courier_rate")), "emp_id", "left")
-    return rated.withColumn("courier_rate", F.coalesce("courier_rate", prior))
+    rated = rows.join(rates, "emp_id", "left")
+    return rated.withColumn("courier_rate", F.coalesce(smoothed, prior)).drop("n", "k")
 
 
 def _pipeline() -> Pipeline:
@@ -115,18 +132,20 @@ def _pipeline() -> Pipeline:
     )
 
 
-def train_and_score(spark: SparkSession, source: Source) -> DataFrame:
+def train_and_score(
+    spark: SparkSession, source: Source, as_of: _dt.datetime | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Train on earlier deliveries; score later deliveries (held out) and open orders.
 
     Returns ``order_id, order_date, window_minutes, late_probability, predicted_late,
     actually_late, split`` with ``split`` 'holdout' or 'open'.
     """
     t = open_v1(spark, source)
-    rows = order_features(t)
+    rows = order_features(t, as_of)
     delivered = rows.filter(F.col("late").isNotNull())
     cutoff = delivered.agg(F.percentile_approx("order_date", TRAIN_SHARE, 10000)).scalar()
     train = delivered.filter(F.col("order_date") < cutoff)
-    rows = _with_courier_rate(rows, train).withColumn("label", F.col("late").cast("double"))
+    rows = _with_courier_rate(rows, train, cutoff).withColumn("label", F.col("late").cast("double"))
     rows = rows.withColumn("_holdout", F.col("order_date") >= cutoff)
     # The features feed several passes (indexing, every optimizer iteration, scoring);
     # materialize them once in the shared checkpoint folder.

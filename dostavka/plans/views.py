@@ -2,7 +2,7 @@
 
 A view over DataFrames is a stored plan, not a copy: querying it reads the tables it was
 registered on. Because tables are immutable, a view registered on one V2 state keeps
-showing that state; after a new migration, call :func:`register_report_views` again.
+showing that state; each migration ends by registering the views again on the new one.
 """
 
 from __future__ import annotations

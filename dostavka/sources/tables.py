@@ -67,7 +67,7 @@ def check_schema(df: DataFrame, declared: StructType, table: str) -> DataFrame:
 def table_path(root: str, table: str) -> str:
     """Path of ``table`` under ``root``: ``<table>.parquet`` if present, else ``<table>``."""
     if "://" not in root or root.startswith("file:"):
-        local = root[5:] if root.startswith("file:") else root
+        local = root.removeprefix("file://").removeprefix("file:")
         candidate = os.path.join(local, f"{table}.parquet")
         if os.path.exists(candidate):
             return candidate
@@ -75,19 +75,18 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def _local_parquet_file(path: str) -> str | None:
-    """A Parquet data file of a local table path (the file itself, or the first data file
-    of a folder), or None for remote paths."""
+def _local_parquet_files(path: str) -> list[str]:
+    """The Parquet data files of a local table path (the file itself, or all data files of a
+    folder); none for remote paths."""
     if "://" in path and not path.startswith("file:"):
-        return None
+        return []
     local = path[5:] if path.startswith("file:") else path
     if os.path.isfile(local):
-        return local
+        return [local]
     if os.path.isdir(local):
-        for name in sorted(os.listdir(local)):
-            if not name.startswith(("_", ".")) and name.endswith(".parquet"):
-                return os.path.join(local, name)
-    return None
+        names = [n for n in sorted(os.listdir(local)) if not n.startswith(("_", "."))]
+        return [os.path.join(local, n) for n in names if n.endswith(".parquet")]
+    return []
 
 
 def _spark_type(arrow_type) -> DataType | None:
@@ -112,12 +111,9 @@ def _spark_type(arrow_type) -> DataType | None:
     return None
 
 
-def _footer_schema(path: str) -> StructType | None:
-    """The schema in a local table's Parquet footer, read on the driver without a Spark
-    job; None when the path is remote or a type has no direct counterpart."""
-    data_file = _local_parquet_file(path)
-    if data_file is None:
-        return None
+def _footer_schema(data_file: str) -> StructType | None:
+    """The schema in a local file's Parquet footer, read on the driver without a Spark job;
+    None when a type has no direct counterpart."""
     import pyarrow.parquet as pq
 
     fields = []
@@ -132,15 +128,18 @@ def _footer_schema(path: str) -> StructType | None:
 def read_table(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
     """Read one table and check it against ``schema``.
 
-    For local tables the file footer is checked directly and the table is then read with
-    the declared schema; elsewhere Spark infers the schema from the files and it is checked.
+    For local tables the footer of every file is checked and the table is then read with the
+    declared schema. Elsewhere Spark merges the schemas of all files in a distributed job, and
+    the result is checked: a column that is new or of another type in any file is rejected,
+    while one that only some files lack reads as NULL there.
     """
     path = table_path(root, table)
-    found = _footer_schema(path)
-    if found is not None:
-        check_struct(found, schema, table)
+    found = [_footer_schema(data_file) for data_file in _local_parquet_files(path)]
+    if found and None not in found:
+        for file_schema in found:
+            check_struct(file_schema, schema, table)
         return spark.read.schema(schema).parquet(path)
-    return check_schema(spark.read.parquet(path), schema, table)
+    return check_schema(spark.read.option("mergeSchema", True).parquet(path), schema, table)
 
 
 def create_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
@@ -155,6 +154,14 @@ def read_v1(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name, schema) for name, schema in V1_SCHEMAS.items()}
 
 
+def _in_temporary_folder(path: str) -> bool:
+    """Whether ``path`` names the machine's own folder for temporary files."""
+    local = "/" + path.removeprefix("file:").lstrip("/")
+    return (path.startswith("file:") or "://" not in path) and local.startswith(
+        tempfile.gettempdir().rstrip("/") + "/"
+    )
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs: the session's
     ``spark.checkpoint.dir``.
@@ -175,7 +182,8 @@ def shared_work_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set: name a folder that every executor can reach"
             )
         configured = tempfile.mkdtemp(prefix="dostavka-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+    elif not sc.master.startswith("local") and _in_temporary_folder(configured):
+        raise RuntimeError(f"{configured} is local to a machine: other executors can't reach it")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured
