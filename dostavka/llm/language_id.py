@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -174,7 +175,8 @@ class Scorer:
             self.learn(unseen)
         out: dict[str, list] = {"lang_pred": [], "score": []}
         for found in words:
-            if not found or not self.model.languages:
+            # Signs like "²" count as word characters but are no letters.
+            if not any(map(str.isalpha, chain.from_iterable(found))) or not self.model.languages:
                 out["lang_pred"].append(UNKNOWN)
                 out["score"].append(0.0)
                 continue

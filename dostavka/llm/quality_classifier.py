@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dostavka.llm.common import map_texts, read
 
 SYMBOLS = b"#*$%&|<>"
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 EDGES = b".,;:!?\"'()[]{}" + SYMBOLS
 N_SHAPES = 6
 
@@ -27,15 +28,17 @@ def text_view(text: bytes | None) -> tuple[set[bytes], list[float]]:
     text = text or b""
     words = text.split()
     n, size = max(1, len(words)), max(1, len(text))
-    lower = text.lower()
-    distinct = set(lower.split())
-    capitals = sum(a != b for a, b in zip(text[:: max(1, size // 2000)], lower[:: max(1, size // 2000)]))
+    distinct = set(text.lower().split())
+
+    def number_of(characters: bytes) -> int:
+        return len(text) - len(text.translate(None, characters))
+
     shape = [
-        min(1, sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS))))) / n),
+        min(1, number_of(SYMBOLS) / n),
         min(1, text.count(b"!") / n),
-        min(1, capitals / min(size, 2000)),
+        number_of(CAPITALS) / size,
         1 - len(distinct) / n,
-        min(1, sum(text.count(b"%d" % d) for d in range(10)) / n),
+        min(1, number_of(b"0123456789") / n),
         float(len(words) < 50),
     ]
     return {w.strip(EDGES) for w in distinct}, shape
