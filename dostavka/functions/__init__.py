@@ -5,6 +5,7 @@ from dostavka.functions.expressions import (
     completed_years_age,
     contains_lower,
     count_of_char,
+    folded_text,
     full_name,
     integer_divide,
     line_value,
@@ -23,6 +24,7 @@ __all__ = [
     "completed_years_age",
     "contains_lower",
     "count_of_char",
+    "folded_text",
     "full_name",
     "integer_divide",
     "line_value",

@@ -33,6 +33,12 @@ def contains_lower(c: ColumnOrName, needle: str) -> Column:
     return F.lower(_col(c)).contains(needle)
 
 
+def folded_text(c: ColumnOrName) -> Column:
+    """Lower-cased text without outer white space and with single spaces for the rest;
+    no-break spaces are white space too."""
+    return F.trim(F.regexp_replace(F.lower(_col(c)), r"(?U)\s+", " "))
+
+
 def count_of_char(c: ColumnOrName, char: str) -> Column:
     """Number of occurrences of one character, case-sensitive; NULL text gives NULL."""
     text = _col(c)

@@ -38,16 +38,31 @@ def updated_rows(df: DataFrame, condition: Column, sets: Mapping[str, Column]) -
 
 
 def update_from_lookup(
-    df: DataFrame, lookup: DataFrame, on: str, sets: Mapping[str, str]
+    df: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    sets: Mapping[str, str],
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """``UPDATE df SET c = (SELECT v FROM lookup WHERE lookup.k = df.k)``.
 
-    ``lookup`` must hold each key at most once; a row with no match gets NULL. The join is
-    a left join on the key, planned by Spark as a broadcast or shuffle join by size.
+    A row with no match gets NULL, or keeps its values with ``keep_unmatched``. The job fails
+    if a key of ``df`` occurs more than once in ``lookup``, as the subquery does. The join is a
+    left join on the key, planned by Spark as a broadcast or shuffle join by size.
     """
-    picked = lookup.select(F.col(on), *[F.col(src).alias(f"_new_{c}") for c, src in sets.items()])
-    out = df.join(picked, on, "left")
-    return out.withColumns({c: F.col(f"_new_{c}") for c in sets}).select(*df.columns)
+    picked = lookup.groupBy(F.col(on).alias("_key")).agg(
+        F.count("*").alias("_matches"),
+        *[F.any_value(src).alias(f"_new_{c}") for c, src in sets.items()],
+    )
+    found = F.when(F.col("_matches").isNull(), F.lit(False)).when(F.col("_matches") == 1, F.lit(True))
+    found = found.otherwise(
+        F.raise_error(F.concat(F.lit(f"several values to set for {on} "), F.col("_key").cast("string"))).cast("boolean")
+    )
+    values = {
+        c: F.when(found, F.col(f"_new_{c}")).otherwise(F.col(c) if keep_unmatched else F.lit(None))
+        for c in sets
+    }
+    return df.join(picked, df[on] == F.col("_key"), "left").withColumns(values).select(*df.columns)
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:

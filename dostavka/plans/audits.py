@@ -7,7 +7,6 @@ grouped as the audits below; :func:`validate_v2_constraints` reports all of them
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,8 +23,8 @@ from dostavka.operators import (
 from dostavka.operators.constraints import Rule
 from dostavka.plans.migration import Source, V2Tables, open_v2
 from dostavka.plans.views import register_report_views
-from dostavka.sources import open_v1, shared_work_dir
-from dostavka.sources.publish import new_attempt, publish, write_tables
+from dostavka.sources import open_v1
+from dostavka.sources.publish import default_target, new_attempt, publish, write_tables
 
 
 def primary_key_rules() -> list[Rule]:
@@ -154,13 +153,6 @@ def validate_v2_constraints(spark: SparkSession, source: Source) -> DataFrame:
 RULE_REPORT = "_rule_report"
 
 
-def default_v2_target(spark: SparkSession, source: str) -> str:
-    """Where V2 of a V1 folder is published when no target is given: a folder of the
-    cluster-shared work directory named after the source path."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_work_dir(spark).rstrip('/')}/dostavka-v2/{digest}"
-
-
 def migrate_v1_to_v2(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -178,7 +170,7 @@ def migrate_v1_to_v2(
     if target is None:
         if not isinstance(source, str):
             raise ValueError("a target folder is needed when the source is not a folder")
-        target = default_v2_target(spark, source)
+        target = default_target(spark, "dostavka-v2", source)
     v2 = V2Tables(v1)
     attempt, folder = new_attempt(target)
     written = write_tables(spark, folder, {name: v2[name] for name in v2})

@@ -12,6 +12,7 @@ overwritten, which keeps publication safe on object stores without atomic rename
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from dostavka.sources.tables import shared_work_dir
+
 PUBLICATIONS = "_publications"
 
 _LOG_SCHEMA = StructType(
@@ -37,6 +40,13 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def default_target(spark: SparkSession, job: str, source: object) -> str:
+    """Where ``job`` publishes if no target is given: a folder of the cluster-shared work
+    directory, named after the source path, or a new one if the source is no path."""
+    name = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16] if isinstance(source, str) else uuid.uuid4().hex
+    return _join(shared_work_dir(spark), job, name)
+
+
 def new_attempt(target: str) -> tuple[str, str]:
     """A fresh attempt name and its folder under ``target``; nothing is created yet."""
     stamp = _dt.datetime.now(_dt.UTC).strftime("attempt-%Y%m%dT%H%M%S-")
@@ -125,7 +135,3 @@ def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
         raise FileNotFoundError(f"nothing published under {target}")
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
-
-def has_publication(spark: SparkSession, target: str) -> bool:
-    """True when ``target`` holds at least one publication."""
-    return bool(publication_paths(spark, target))

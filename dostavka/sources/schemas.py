@@ -79,6 +79,20 @@ ORDER_DETAILS = _schema(
     ("quantity", IntegerType()),
 )
 
+PRODUCT_PRICES = _schema(
+    ("price_id", LongType()),
+    ("product_id", LongType()),
+    ("price", MONEY),
+    ("valid_from", TimestampNTZType()),
+)
+
+ORDER_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("changed_at", TimestampNTZType()),
+    ("action", StringType()),
+    *[(field.name, field.dataType) for field in ORDERS],
+)
+
 EMPLOYEES_V2 = _schema(
     ("emp_id", LongType()),
     ("name", StringType()),
@@ -123,6 +137,13 @@ V1_SCHEMAS: dict[str, StructType] = {
     "pd_order_details": ORDER_DETAILS,
 }
 
+#: V1 with what comes beside it: the price history and the feed of later order changes.
+RAW_SCHEMAS: dict[str, StructType] = {
+    **V1_SCHEMAS,
+    "pd_product_prices": PRODUCT_PRICES,
+    "pd_order_changes": ORDER_CHANGES,
+}
+
 V2_SCHEMAS: dict[str, StructType] = {
     "pd_categories": CATEGORIES,
     "pd_products": PRODUCTS,

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from dostavka.sources.schemas import V1_SCHEMAS
+from dostavka.sources.schemas import RAW_SCHEMAS, V1_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -218,7 +218,8 @@ class LazyTables(Mapping[str, DataFrame]):
 
 
 def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
-    """The V1 tables from a folder path, or from a mapping of already loaded DataFrames.
+    """The V1 tables, the price history and the feed of order changes, from a folder path or
+    from a mapping of already loaded DataFrames.
 
     Either way each table is checked against its declared schema when first used.
     """
@@ -226,6 +227,6 @@ def open_v1(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> Mappi
         return source
     if isinstance(source, str):
         return LazyTables(
-            V1_SCHEMAS, lambda name: read_table(spark, source, name, V1_SCHEMAS[name])
+            RAW_SCHEMAS, lambda name: read_table(spark, source, name, RAW_SCHEMAS[name])
         )
-    return LazyTables(V1_SCHEMAS, lambda name: source[name])
+    return LazyTables(RAW_SCHEMAS, lambda name: source[name])

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dostavka.sources.schemas import V1_SCHEMAS
+from dostavka.sources.schemas import RAW_SCHEMAS
 
 D = Decimal
 
@@ -17,10 +17,10 @@ def ts(text: str) -> dt.datetime:
 
 
 def database(spark: SparkSession, **rows: list[tuple]) -> dict[str, DataFrame]:
-    """The seven V1 tables; tables not given are empty. Keys are table names without the
+    """The raw tables; tables not given are empty. Keys are table names without the
     ``pd_`` prefix (``products=[...]``)."""
     out = {}
-    for name, schema in V1_SCHEMAS.items():
+    for name, schema in RAW_SCHEMAS.items():
         data = rows.get(name.removeprefix("pd_"), [])
         out[name] = spark.createDataFrame(data, schema)
     return out

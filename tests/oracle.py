@@ -19,6 +19,8 @@ TABLES = (
     "pd_locations",
     "pd_orders",
     "pd_order_details",
+    "pd_product_prices",
+    "pd_order_changes",
 )
 
 
