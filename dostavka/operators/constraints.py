@@ -111,10 +111,10 @@ def _foreign_key(child: DataFrame, parent: DataFrame, rule: ForeignKey) -> DataF
     keys = parent.select(F.col(rule.parent_key).alias(rule.column)).filter(
         F.col(rule.column).isNotNull()
     )
-    orphans = child.select(rule.column).filter(F.col(rule.column).isNotNull()).join(
-        keys, rule.column, "left_anti"
-    )
-    return orphans.agg(*_report_row(rule.table, rule.name, F.count("*")))
+    # Counted per key first, so a key that many rows share moves once.
+    used = child.filter(F.col(rule.column).isNotNull()).groupBy(rule.column).agg(F.count("*").alias("_n"))
+    orphans = used.join(keys, rule.column, "left_anti")
+    return orphans.agg(*_report_row(rule.table, rule.name, F.sum("_n")))
 
 
 def violation_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:

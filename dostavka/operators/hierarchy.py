@@ -55,14 +55,12 @@ def chain_top(
             F.col("d").alias("d2"),
             F.col("done").alias("done2"),
         )
+        # Only nodes still on their way are joined; most end at few tops, which would be hot keys.
         moving = ~F.col("done") & (F.col("d") <= limit)
-        joined = state.join(hop, "anc", "left")
-        state = joined.select(
-            "n",
-            F.when(moving, F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
-            F.when(moving, F.col("d") + F.col("d2")).otherwise(F.col("d")).alias("d"),
-            F.when(moving, F.col("done2")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint(eager=True)
+        moved = state.filter(moving).join(hop, "anc").select(
+            "n", F.col("anc2").alias("anc"), (F.col("d") + F.col("d2")).alias("d"), F.col("done2").alias("done")
+        )
+        state = moved.union(state.filter(~moving)).checkpoint(eager=True)
 
     return state.select(
         F.col("n").alias(node),

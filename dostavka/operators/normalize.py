@@ -12,6 +12,16 @@ from dostavka.operators.changes import drop_column, rename_column
 from dostavka.operators.keys import assign_keys
 
 
+#: Text up to this size is sent to every task instead of moving the rows that refer to it.
+BROADCAST_BYTES = 4 << 20
+
+
+def small_enough(dim: DataFrame, column: str) -> DataFrame:
+    """``dim`` marked for broadcast if its rows and the text in ``column`` are small."""
+    size = dim.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + 32)).first()[0] or 0
+    return F.broadcast(dim) if size <= BROADCAST_BYTES else dim
+
+
 def extract_child(
     df: DataFrame,
     key: str,
@@ -52,7 +62,9 @@ def extract_bridge(
     Returns ``(parent without column, dimension, link)``.
     """
     dim = assign_keys(df.select(column).distinct(), dim_key, [column]).select(dim_key, column)
-    linked = df.filter(F.col(column).isNotNull()).select(key, column).join(dim, column, "inner")
+    linked = df.filter(F.col(column).isNotNull()).select(key, column).join(
+        small_enough(dim, column), column, "inner"
+    )
     link = assign_keys(linked.select(key, dim_key), link_key, [key]).select(
         link_key, dim_key, F.col(key).alias(link_parent_key)
     )
@@ -74,7 +86,9 @@ def extract_dimension(
     """
     values = df.select(F.col(column).alias(dim_name)).filter(F.col(dim_name).isNotNull())
     dim = assign_keys(values.distinct(), dim_key, [dim_name]).select(dim_key, dim_name)
-    lookup = dim.select(F.col(dim_name).alias(column), F.col(dim_key).cast(key_type).alias("_k"))
+    lookup = small_enough(dim, dim_name).select(
+        F.col(dim_name).alias(column), F.col(dim_key).cast(key_type).alias("_k")
+    )
     joined = df.join(lookup, column, "left")
     parent = joined.select(
         *[F.col("_k").alias(column) if c == column else F.col(c) for c in df.columns]

@@ -101,11 +101,11 @@ def customer_retention_by_cohort(
 ) -> DataFrame:
     """Per month of customers' first order (the cohort): the number of new customers and,
     for each window of ``windows`` days, how many and what share ordered again within that
-    many days of their first order (a second order at the same moment counts).
+    many days of their first order (a second order at the same moment counts). A window that
+    has not passed for the whole cohort by the latest order gives NULL.
 
-    The first order time per customer is one aggregate; joined back to the orders (one row
-    per customer on the small side), each customer's orders inside each window are counted
-    in a second aggregate, so no customer's orders are gathered in one place.
+    The first order time per customer is one aggregate, joined back to the orders; the orders
+    inside each window are then counted per customer.
     """
     orders = (
         open_v1(spark, source)["pd_orders"]
@@ -113,28 +113,24 @@ def customer_retention_by_cohort(
         .select("cust_id", "order_date")
     )
     first = orders.groupBy("cust_id").agg(F.min("order_date").alias("first_order"))
-    within = {
-        days: F.col("order_date") <= F.col("first_order") + F.make_dt_interval(F.lit(days))
-        for days in windows
-    }
+    ends = {days: F.col("first_order") + F.make_dt_interval(F.lit(days)) for days in windows}
     per_customer = (
         orders.join(first, "cust_id")
         .groupBy("cust_id", "first_order")
-        .agg(*[F.count_if(cond).alias(f"_n{days}") for days, cond in within.items()])
+        .agg(*[F.count_if(F.col("order_date") <= end).alias(f"_in{days}") for days, end in ends.items()])
     )
+    last = orders.agg(F.max("order_date")).scalar()
     cohorts = per_customer.groupBy(month_start("first_order").alias("cohort_month")).agg(
         F.count("*").alias("customers"),
-        *[F.count_if(F.col(f"_n{days}") > 1).alias(f"returned_{days}d") for days in windows],
+        *[F.count_if(F.col(f"_in{days}") > 1).alias(f"_n{days}") for days in windows],
+        *[F.max(end).alias(f"_end{days}") for days, end in ends.items()],
     )
-    shares = [
-        (F.col(f"returned_{days}d") / F.col("customers")).alias(f"return_share_{days}d")
-        for days in windows
-    ]
+    returned = {days: F.when(F.col(f"_end{days}") <= last, F.col(f"_n{days}")) for days in windows}
     return cohorts.select(
         "cohort_month",
         "customers",
-        *[f"returned_{days}d" for days in windows],
-        *shares,
+        *[n.alias(f"returned_{days}d") for days, n in returned.items()],
+        *[(n / F.col("customers")).alias(f"return_share_{days}d") for days, n in returned.items()],
     )
 
 

@@ -16,14 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dostavka.functions import round_to_whole
 from dostavka.operators import (
+    ForeignKey,
     delete_cascade,
     drop_column,
     extract_bridge,
     extract_child,
     extract_dimension,
+    require_valid,
     single_value,
     update_where,
     updated_rows,
+    violation_report,
 )
 from dostavka.sources import open_v1
 from dostavka.sources.publish import publication_paths
@@ -266,8 +269,11 @@ def normalize_areas(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def normalize_areas_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """Locations with the district replaced by a 64-bit area id."""
-    return split_areas(open_v1(spark, source)["pd_locations"], "bigint")[0]
+    """Locations with the district replaced by a 64-bit area id. Fails if an id has no area."""
+    locations, areas = split_areas(open_v1(spark, source)["pd_locations"], "bigint")
+    key = ForeignKey("pd_locations", "fk_area_id", "area_id", "pd_areas", "area_id")
+    require_valid(violation_report({"pd_locations": locations, "pd_areas": areas}, [key]))
+    return locations
 
 
 def purge_cancelled_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -64,15 +65,26 @@ def check_schema(df: DataFrame, declared: StructType, table: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-def table_path(root: str, table: str) -> str:
+def first_found(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The first of ``paths``, which may hold patterns, that names any file; else the last."""
+    for path in paths[:-1]:
+        try:
+            spark.read.format("binaryFile").load(path)
+            return path
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    return paths[-1]
+
+
+def table_path(spark: SparkSession, root: str, table: str) -> str:
     """Path of ``table`` under ``root``: ``<table>.parquet`` if present, else ``<table>``."""
     if "://" not in root or root.startswith("file:"):
         local = root.removeprefix("file://").removeprefix("file:")
         candidate = os.path.join(local, f"{table}.parquet")
-        if os.path.exists(candidate):
-            return candidate
-        return os.path.join(local, table)
-    return f"{root.rstrip('/')}/{table}.parquet"
+        return candidate if os.path.exists(candidate) else os.path.join(local, table)
+    folder = root.rstrip("/")
+    return first_found(spark, [f"{folder}/{table}.parquet", f"{folder}/{table}"])
 
 
 def _local_parquet_files(path: str) -> list[str]:
@@ -133,7 +145,7 @@ def read_table(spark: SparkSession, root: str, table: str, schema: StructType) -
     the result is checked: a column that is new or of another type in any file is rejected,
     while one that only some files lack reads as NULL there.
     """
-    path = table_path(root, table)
+    path = table_path(spark, root, table)
     found = [_footer_schema(data_file) for data_file in _local_parquet_files(path)]
     if found and None not in found:
         for file_schema in found:

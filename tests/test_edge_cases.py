@@ -299,9 +299,11 @@ def test_customer_retention_windows_and_ties(spark):
         order(6, placed="2000-04-15 00:00:00", cust=3),   # 74 days later
         order(7, placed="2000-02-01 00:00:00", cust=4),
         order(8, placed="2000-02-01 00:00:00", cust=None),
+        order(9, placed="2000-05-02 00:00:00", cust=5),   # no window has passed since
     ])
     got = sorted(rows(analytics.customer_retention_by_cohort(spark, db)))
     assert got == [
         (dt.date(2000, 1, 1), 3, 2, 2, 3, 2 / 3, 2 / 3, 1.0),
         (dt.date(2000, 2, 1), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+        (dt.date(2000, 5, 1), 1, *[None] * 6),
     ]
