@@ -73,10 +73,11 @@ def pack(docs: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> Dat
     Returns a row for each piece: doc_id, first_token and n_tokens (what part of the document it
     is), bin, and offset (where in the bin it starts). Documents longer than ``capacity`` are cut
     into full bins and a rest. All tokens are placed, none twice; documents without a token give
-    no row. Rows are dealt at random into groups of about ``group_rows`` that are packed on
+    no row. Pieces are dealt at random into groups of about ``group_rows`` that are packed on
     their own, so a common source or cluster spreads over all of them.
     """
-    groups = docs.count() // group_rows + 1
+    n_pieces = docs.agg(F.sum(F.ceil(F.col("n_tokens") / capacity))).first()[0] or 0
+    groups = int(n_pieces) // group_rows + 1
     starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(capacity).cast("long"))
     pieces = (
         docs.where("n_tokens > 0")
