@@ -15,7 +15,9 @@ Layout of an output folder:
 
 - ``changes/`` holds the rows of every batch, partitioned by batch id;
 - ``snapshots/`` holds compacted tables: the latest row per key up to some batch;
-- ``compactions/`` is a small log with one row per finished snapshot (``upto``, ``path``).
+- ``compactions/`` is a small log with one row per finished snapshot (``upto``, ``path``);
+- ``files/`` logs the input files seen, and ``again-N/`` holds all of the above for the Nth
+  time that the work started over (see :func:`attempt_for`).
 
 :func:`compact` writes a snapshot and only then logs it, so a stopped compaction is never
 read. Readers take the latest logged snapshot plus the change partitions after it, which
@@ -26,39 +28,70 @@ stream has run. Nothing is deleted.
 
 from __future__ import annotations
 
-import glob as _glob
 import hashlib
-import os
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from dostavka.sources.tables import shared_work_dir
+from dostavka.sources.tables import first_found, shared_work_dir
 
 BATCH_COLUMN = "_batch_id"
 CHANGES, SNAPSHOTS, COMPACTIONS = "changes", "snapshots", "compactions"
 COMPACTIONS_SCHEMA = StructType(
     [StructField("upto", LongType()), StructField("path", StringType())]
 )
+FILES = "files"
+FILES_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("length", LongType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("attempt", LongType()),
+    ]
+)
 # Batches appended after the last snapshot before a run compacts the output.
 COMPACT_AFTER = 20
 
 
-def stream_table(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """Read ``table`` under ``root`` as a stream of appended Parquet files, with ``schema``.
+def stream_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where the appended Parquet files of ``table`` under ``root`` are: files or folders named
+    ``<table>*.parquet`` (``pd_orders.parquet``, ``pd_orders-0002.parquet``, ...) if there are
+    any, else the folder ``<root>/<table>``."""
+    folder = root.rstrip("/")
+    return first_found(spark, [f"{folder}/{table}*.parquet", f"{folder}/{table}"])
+
 
-    The table is either a folder ``<root>/<table>`` whose files arrive over time, or files
-    named ``<table>*.parquet`` directly in ``root`` (``pd_orders.parquet``,
-    ``pd_orders-0002.parquet``, ...).
+def attempt_for(spark: SparkSession, files: str, output: str, checkpoint: str) -> tuple[str, str]:
+    """The output and checkpoint folders to go on with, below the given ones.
+
+    A stream reads each file name once. If a file that an earlier run saw has been delivered
+    again with other content (its size or time differs), its rows can't be taken out of the
+    running sums, so the work starts over in new folders with all files. ``output/files`` logs
+    the files that each attempt saw; it is written before they are read.
     """
-    reader = spark.readStream.schema(schema)
-    local_root = root[5:] if root.startswith("file:") else root
-    if "://" not in root and _glob.glob(os.path.join(local_root, f"{table}*.parquet")):
-        return reader.parquet(os.path.join(root, f"{table}*.parquet"))
-    return reader.parquet(f"{root.rstrip('/')}/{table}")
+    now = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(files)
+        .select("path", "length", "modificationTime")
+    )
+    log = _read(spark, f"{output}/{FILES}", FILES_SCHEMA)
+    attempt = log.agg(F.max("attempt")).first()[0] or 0
+    seen = log.filter(F.col("attempt") == attempt).drop("attempt")
+    same_name = now.join(seen, "path", "left_semi")
+    if not same_name.exceptAll(seen).isEmpty():
+        attempt, new = attempt + 1, now
+    else:
+        new = now.join(seen, "path", "left_anti")
+    if not new.isEmpty():
+        new = new.withColumn("attempt", F.lit(attempt).cast("long"))
+        new.coalesce(1).write.mode("append").parquet(f"{output}/{FILES}")
+    if not attempt:
+        return output, checkpoint
+    return f"{output}/again-{attempt}", f"{checkpoint}/again-{attempt}"
 
 
 def append_changes(output: str) -> Callable[[DataFrame, int], None]:

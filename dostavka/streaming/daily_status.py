@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dostavka.sources.schemas import ORDERS
 from dostavka.streaming.changelog import (
     COMPACT_AFTER,
+    attempt_for,
     compact_if_due,
     default_locations,
     read_latest,
     run_until_caught_up,
-    stream_table,
+    stream_path,
 )
 
 
@@ -41,12 +42,15 @@ def stream_daily_delivery_status(
     compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Bring the daily delivery table up to date with every order file now in ``source``
-    and return it: one row per calendar day with at least one order. The output is
+    and return it: one row per calendar day with at least one order. If a file is delivered
+    again with other content, all files are processed anew. The output is
     compacted once ``compact_after`` batches have arrived since its last snapshot."""
     default_output, default_checkpoint = default_locations(spark, "daily_status", source)
     output = output or default_output
     checkpoint = checkpoint or default_checkpoint
-    updates = daily_status_updates(stream_table(spark, source, "pd_orders", ORDERS))
+    files = stream_path(spark, source, "pd_orders")
+    output, checkpoint = attempt_for(spark, files, output, checkpoint)
+    updates = daily_status_updates(spark.readStream.schema(ORDERS).parquet(files))
     run_until_caught_up(updates, output, checkpoint)
     compact_if_due(spark, output, ["day"], updates.schema, compact_after)
     return read_latest(spark, output, ["day"], updates.schema)

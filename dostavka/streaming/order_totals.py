@@ -20,17 +20,28 @@ from dostavka.sources.schemas import ORDER_DETAILS, PRODUCTS
 from dostavka.sources.tables import read_table
 from dostavka.streaming.changelog import (
     COMPACT_AFTER,
+    attempt_for,
     compact_if_due,
     default_locations,
     read_latest,
     run_until_caught_up,
-    stream_table,
+    stream_path,
 )
 
 
+# Tasks that share the lines of one product where products are too many to broadcast.
+SHARES = 16
+
+
 def order_total_updates(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Running ``order_id, order_total`` over a stream of lines of existing products."""
-    priced = lines.join(products.select("product_id", "price"), "product_id")
+    """Running ``order_id, order_total`` over a stream of lines of existing products.
+
+    Adaptive execution doesn't split joins in a stream, so each product is repeated once per
+    share and its lines are dealt over the shares by order.
+    """
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    dealt = lines.withColumn("share", F.pmod(F.hash("order_id"), F.lit(SHARES)))
+    priced = dealt.join(products.select("product_id", "price", shares), ["product_id", "share"])
     return priced.groupBy("order_id").agg(
         F.sum(line_value()).cast("decimal(38,2)").alias("order_total")
     )
@@ -49,14 +60,17 @@ def stream_order_totals(
 
     ``source`` holds ``pd_order_details`` as a folder of appended files (or files named
     ``pd_order_details*.parquet``); products are read from ``products_source`` (default:
-    the same folder). The output is compacted once ``compact_after`` batches have arrived
+    the same folder). If a file is delivered again with other content, all files are processed
+    anew. The output is compacted once ``compact_after`` batches have arrived
     since its last snapshot.
     """
     default_output, default_checkpoint = default_locations(spark, "order_totals", source)
     output = output or default_output
     checkpoint = checkpoint or default_checkpoint
+    files = stream_path(spark, source, "pd_order_details")
+    output, checkpoint = attempt_for(spark, files, output, checkpoint)
     products = read_table(spark, products_source or source, "pd_products", PRODUCTS)
-    lines = stream_table(spark, source, "pd_order_details", ORDER_DETAILS)
+    lines = spark.readStream.schema(ORDER_DETAILS).parquet(files)
     updates = order_total_updates(lines, products)
     run_until_caught_up(updates, output, checkpoint)
     compact_if_due(spark, output, ["order_id"], updates.schema, compact_after)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,28 @@ def test_order_totals_with_compaction(spark, sf0001, compact_after):
     assert snapshot is not None and snapshot[0] >= 2
     # a snapshot alone holds the whole table up to its batch
     assert compact(spark, out, ["order_id"], result.schema) is None
+
+
+def test_file_delivered_again_replaces_its_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder, out, ck = (os.path.join(work, x) for x in ("in/pd_orders", "out", "ck"))
+    os.makedirs(folder)
+
+    def deliver(name, *ids):
+        rows = [order(i, placed="2024-01-01 10:00:00", due="2024-01-01 11:00:00", done=None) for i in ids]
+        made = spark.createDataFrame(rows, ORDERS).toArrow()
+        pq.write_table(made, os.path.join(folder, name), coerce_timestamps="us")
+
+    def counted():
+        found = stream_daily_delivery_status(spark, os.path.join(work, "in"), output=out, checkpoint=ck)
+        return [r.orders for r in found.collect()]
+
+    deliver("a.parquet", 1, 2)
+    assert counted() == [2]
+    deliver("b.parquet", 3)
+    assert counted() == [3]
+    deliver("a.parquet", 1, 2, 4, 5)
+    assert counted() == [5]
+    deliver("c.parquet", 6)
+    assert counted() == [6]
+    assert counted() == [6]
