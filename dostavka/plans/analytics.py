@@ -104,25 +104,30 @@ def customer_retention_by_cohort(
     many days of their first order (a second order at the same moment counts). A window that
     has not passed for the whole cohort by the latest order gives NULL.
 
-    The first order time per customer is one aggregate, joined back to the orders; the orders
-    inside each window are then counted per customer.
+    Orders are combined per customer and day first. A customer, however frequent, is then no
+    more than one row a day, and the two earliest days tell when the second order came. So
+    windows have to be a day or longer.
     """
     orders = (
         open_v1(spark, source)["pd_orders"]
         .filter(F.col("cust_id").isNotNull())
         .select("cust_id", "order_date")
     )
-    first = orders.groupBy("cust_id").agg(F.min("order_date").alias("first_order"))
-    ends = {days: F.col("first_order") + F.make_dt_interval(F.lit(days)) for days in windows}
-    per_customer = (
-        orders.join(first, "cust_id")
-        .groupBy("cust_id", "first_order")
-        .agg(*[F.count_if(F.col("order_date") <= end).alias(f"_in{days}") for days, end in ends.items()])
+    by_day = orders.groupBy("cust_id", F.to_date("order_date").alias("_day")).agg(
+        F.min("order_date").alias("earliest"), F.count("order_date").alias("orders")
+    )
+    day = F.when(F.col("earliest").isNotNull(), F.struct("earliest", "orders"))
+    days_of = by_day.groupBy("cust_id").agg(F.array_sort(F.collect_list(day)).alias("_days"))
+    first, second = F.get("_days", F.lit(0)), F.get("_days", F.lit(1))
+    per_customer = days_of.select(
+        first["earliest"].alias("first_order"),
+        F.when(first["orders"] > 1, first["earliest"]).otherwise(second["earliest"]).alias("second_order"),
     )
+    ends = {days: F.col("first_order") + F.make_dt_interval(F.lit(days)) for days in windows}
     last = orders.agg(F.max("order_date")).scalar()
     cohorts = per_customer.groupBy(month_start("first_order").alias("cohort_month")).agg(
         F.count("*").alias("customers"),
-        *[F.count_if(F.col(f"_in{days}") > 1).alias(f"_n{days}") for days in windows],
+        *[F.count_if(F.col("second_order") <= end).alias(f"_n{days}") for days, end in ends.items()],
         *[F.max(end).alias(f"_end{days}") for days, end in ends.items()],
     )
     returned = {days: F.when(F.col(f"_end{days}") <= last, F.col(f"_n{days}")) for days in windows}
