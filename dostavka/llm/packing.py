@@ -1,23 +1,37 @@
 """Pack documents into training sequences by conflict-constrained best fit.
 
 Bins are ordered by the room left in them. A document goes into the tightest bin that takes it
-and that holds nothing of the same source or the same group of copies: each bin carries a bitmap
-of its sources and one of its duplicate clusters, and the search moves on to the next larger
-room until a bin is compatible.
+and that holds nothing of the same source or the same group of near copies: each bin carries a
+bitmap of its sources and one of its duplicate clusters, and the search moves on to the next
+larger room until a bin is compatible.
+
+Near copies are found by MinHash: all runs of RUN tokens in a text are hashed onto BAND rings, and a
+key is made of the first run after a given point on each ring. Texts that share one of their KEYS
+keys are near copies. Of long texts with four fifths of their runs in common, about one pair in
+7,000 shares no key.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dostavka.llm.common import map_texts, read, stored, tokenizer_file
+from dostavka.llm.components import Forest
 from dostavka.llm.token_store import encoder
 
+RUN, BAND, KEYS = 5, 8, 48
+_random = np.random.RandomState(7)
+RUN_FACTORS = _random.randint(1 << 62, size=RUN, dtype=np.uint64) * 2 + 1
+RING_FACTORS = _random.randint(1 << 31, size=(BAND, 1), dtype=np.uint32) * 2 + 1
+RINGS = np.arange(BAND, dtype=np.uint64)[:, None] << 32
+POINTS = RINGS + _random.randint(1 << 32, size=(BAND, KEYS), dtype=np.uint64)
+KEY_FACTORS = _random.randint(1 << 62, size=(BAND, 1), dtype=np.uint64) * 2 + 1
+
 
 class Bins:
     """Open bins by the room left in them, and best fit among the compatible ones."""
@@ -66,15 +80,45 @@ def bits(values: list) -> list[int]:
     return [bit.get(v, 0) for v in values]
 
 
+def copy_keys(ids: np.ndarray) -> bytes | None:
+    """KEYS 64-bit keys of a text's token ids; None if it has no token."""
+    if not len(ids):
+        return None
+    ids = np.pad(ids.astype(np.uint64), (0, max(0, RUN - len(ids))))
+    n = len(ids) - RUN + 1
+    runs = sum(ids[i : i + n] * factor for i, factor in enumerate(RUN_FACTORS))
+    runs = (((runs ^ (runs >> 32)) * RUN_FACTORS[0]) >> 32).astype(np.uint32)
+    rings = runs * RING_FACTORS
+    rings.sort(axis=1)
+    after = np.searchsorted((rings + RINGS).ravel(), POINTS) - np.arange(BAND)[:, None] * n
+    first = np.take_along_axis(rings, after % n, axis=1)
+    return (first * KEY_FACTORS).sum(0, dtype=np.uint64).tobytes()
+
+
+def near_copies(keys: list[bytes | None]) -> list[int | None]:
+    """A number for each text, the same for those that shared keys connect; None for None."""
+    rows = [i for i, k in enumerate(keys) if k is not None]
+    table = np.frombuffer(b"".join([keys[i] for i in rows]), np.uint64).reshape(-1, KEYS)
+    forest = Forest(len(rows))
+    for column in table.T:
+        _, first, which = np.unique(column, return_index=True, return_inverse=True)
+        forest.link(np.arange(len(rows)), first[which])
+    out: list[int | None] = [None] * len(keys)
+    for i, root in zip(rows, forest.root.tolist()):
+        out[i] = root
+    return out
+
+
 def pack(docs: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> DataFrame:
-    """Sequences of at most ``capacity`` tokens from ``docs`` (doc_id, source, cluster,
-    n_tokens).
+    """Sequences of at most ``capacity`` tokens from ``docs`` (doc_id, source, cluster: the
+    ``copy_keys``, n_tokens).
 
     Returns a row for each piece: doc_id, first_token and n_tokens (what part of the document it
     is), bin, and offset (where in the bin it starts). Documents longer than ``capacity`` are cut
     into full bins and a rest. All tokens are placed, none twice; documents without a token give
     no row. Pieces are dealt at random into groups of about ``group_rows`` that are packed on
-    their own, so a common source or cluster spreads over all of them.
+    their own, so a common source or cluster spreads over all of them. Only pieces of one group can
+    meet in a bin, so near copies are looked for within each group.
     """
     n_pieces = docs.agg(F.sum(F.ceil(F.col("n_tokens") / capacity))).first()[0] or 0
     groups = int(n_pieces) // group_rows + 1
@@ -95,7 +139,8 @@ def pack(docs: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> Dat
     def best_fit(key, rows):
         order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("first_token", "ascending")]
         rows, bins = rows.sort_by(order), Bins(capacity)
-        asked = zip(rows["n_tokens"].to_pylist(), bits(rows["source"].to_pylist()), bits(rows["cluster"].to_pylist()))
+        clusters = near_copies(rows["cluster"].to_pylist())
+        asked = zip(rows["n_tokens"].to_pylist(), bits(rows["source"].to_pylist()), bits(clusters))
         placed = [bins.take(*piece) for piece in asked]
         first = key[0].as_py() << 32
         return rows.select(["doc_id", "first_token", "n_tokens"]).append_column(
@@ -108,22 +153,19 @@ def pack(docs: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> Dat
 
 
 def measured(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, source, n_tokens (with one that ends the document) and cluster: a hash that texts
-    share whose words are equal but for the case of ASCII letters. Null texts count as empty."""
+    """doc_id, source, n_tokens (with one that ends the document) and cluster: the keys that
+    near copies share. Null texts count as empty."""
 
     def make():
         coder = encoder(tokenizer_path)
 
         def columns(texts: list[bytes | None]) -> dict[str, list]:
-            words = [b" ".join((t or b"").lower().split()) for t in texts]
-            return {
-                "n_tokens": [len(coder.encode(t or b"")) // 4 + 1 for t in texts],
-                "cluster": [xxhash.xxh64_intdigest(w) - (1 << 63) if w else None for w in words],
-            }
+            ids = [np.frombuffer(coder.encode(t or b""), "<u4") for t in texts]
+            return {"n_tokens": [len(i) + 1 for i in ids], "cluster": [copy_keys(i) for i in ids]}
 
         return columns
 
-    return map_texts(docs, "n_tokens long, cluster long", make, ["doc_id", "source"])
+    return map_texts(docs, "n_tokens long, cluster binary", make, ["doc_id", "source"])
 
 
 def pack_texts(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:

@@ -1,9 +1,10 @@
 """Learned operators by held-out accuracy, packing by its promises, and the pipeline's stages.
 
-The odd rows are made up for these tests.
+The odd rows and the texts of random words are made up for these tests.
 """
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,16 @@ def test_packing(docs):
     assert full > 0.9
 
 
+def test_near_copies_are_kept_apart(spark):
+    rng, rows = random.Random(4), []
+    for i in range(40):
+        words = [f"word{rng.randrange(1000)}" for _ in range(80)]
+        rows += [(2 * i, " ".join(words), f"a{i}"), (2 * i + 1, " ".join([*words[1:], words[0]]), f"b{i}")]
+    placed = packing.pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({(p.doc_id // 2, p.bin) for p in placed}) == len(placed) == 80
+    assert len({p.bin for p in placed}) < 40
+
+
 def test_the_tightest_compatible_bin_is_taken():
     bins = packing.Bins(10)
     assert [bins.take(*p) for p in [(6, 1, 0), (7, 2, 1), (3, 2, 0), (4, 4, 1), (1, 1, 0)]] == [
