@@ -48,8 +48,8 @@ def lose_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of 2,048 tokens."""
-    return packing.pack_texts(docs)
+    """Training sequences of 2,048 tokens, with the token ids of the texts that are left."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

@@ -152,20 +152,23 @@ def pack(docs: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> Dat
     )
 
 
-def measured(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def measured(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
     """doc_id, source, n_tokens (with one that ends the document) and cluster: the keys that
-    near copies share. Null texts count as empty."""
+    near copies share. Null texts count as empty. With an ``end_id``, also the tokens, which it
+    ends."""
 
     def make():
         coder = encoder(tokenizer_path)
 
         def columns(texts: list[bytes | None]) -> dict[str, list]:
-            ids = [np.frombuffer(coder.encode(t or b""), "<u4") for t in texts]
-            return {"n_tokens": [len(i) + 1 for i in ids], "cluster": [copy_keys(i) for i in ids]}
+            ids = [np.frombuffer(coder.encode(t or b""), "<i4") for t in texts]
+            made = {"n_tokens": [len(i) + 1 for i in ids], "cluster": [copy_keys(i) for i in ids]}
+            return made if end_id is None else made | {"tokens": [np.append(i, np.int32(end_id)) for i in ids]}
 
         return columns
 
-    return map_texts(docs, "n_tokens long, cluster binary", make, ["doc_id", "source"])
+    schema = "n_tokens long, cluster binary" + ("" if end_id is None else ", tokens array<int>")
+    return map_texts(docs, schema, make, ["doc_id", "source"])
 
 
 def pack_texts(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
@@ -174,6 +177,26 @@ def pack_texts(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2
     return pack(stored(sizes, "token-counts"), capacity)
 
 
+def pack_tokens(
+    docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048, end_id: int = 2
+) -> DataFrame:
+    """``pack_texts`` with the token ids of each piece (tokens), so that the sequences can be
+    read without the texts: the pieces of a bin in the order of their offsets. ``end_id`` ends
+    each document."""
+    made = measured(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id)
+    # Several documents can have the same id or none, so pieces are matched by a number of their own.
+    rows = stored(made.withColumn("row", F.monotonically_increasing_id()), "tokens")
+    placed = pack(rows.select(F.col("row").alias("doc_id"), "source", "cluster", "n_tokens"), capacity)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(capacity).cast("long"))
+    cut = F.transform(starts, lambda first: F.slice("tokens", first.cast("int") + 1, F.lit(capacity)))
+    pieces = rows.select("row", "doc_id", F.posexplode(cut).alias("piece", "tokens")).select(
+        "row", "doc_id", (F.col("piece").cast("long") * capacity).alias("first_token"), "tokens"
+    )
+    return pieces.join(placed.withColumnRenamed("doc_id", "row"), ["row", "first_token"]).select(
+        "doc_id", "first_token", "n_tokens", "bin", "offset", "tokens"
+    )
+
+
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack_texts(read(spark, folder, "documents"))

@@ -5,6 +5,7 @@ The odd rows and the texts of random words are made up for these tests.
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,20 @@ def test_near_copies_are_kept_apart(spark):
     assert len({p.bin for p in placed}) < 40
 
 
+def test_sequences_hold_the_tokens_of_the_texts(spark):
+    from tokenizers import Tokenizer
+
+    rows = [(1, "The end", "a"), (None, "no id", "a"), (None, "none either", None), (2, "long text " * 700, "b"), (3, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    library, wanted = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for doc_id, text, _ in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids + [2]
+        wanted += [(doc_id, i, tuple(ids[i : i + 512])) for i in range(0, len(ids), 512)]
+    found = packing.pack_tokens(docs, capacity=512).collect()
+    assert Counter((p.doc_id, p.first_token, tuple(p.tokens)) for p in found) == Counter(wanted)
+    assert all(len(p.tokens) == p.n_tokens for p in found)
+
+
 def test_the_tightest_compatible_bin_is_taken():
     bins = packing.Bins(10)
     assert [bins.take(*p) for p in [(6, 1, 0), (7, 2, 1), (3, 2, 0), (4, 4, 1), (1, 1, 0)]] == [
@@ -123,4 +138,6 @@ def test_pipeline(spark, docs):
         assert step(spark, docs.limit(0), folder).count() == 0
         docs = left
     assert docs.count() == docs.select("doc_id").distinct().count()
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.count() > 0
+    assert packed.where("size(tokens) = n_tokens").count() == packed.count()
