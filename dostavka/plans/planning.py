@@ -26,9 +26,7 @@ FACTORS = (0.7, 0.8, 0.9, 1.0)
 TRIALS = 4
 
 SUGGESTIONS = 5
-#: Popular products beyond the first SUGGESTIONS that compete for a customer's suggestions.
-RIVALS = 10
-#: The first places of the popularity list, which fit into every task.
+#: So many products, the first places of a popularity list, fit into every task.
 HEAD = 1000
 
 SCORES = 5
@@ -74,13 +72,25 @@ def product_demand_forecast(spark: SparkSession, source: Source, as_of: dt.date
     return t["pd_products"].select("product_id").join(expected, "product_id", "left").fillna(0.0, "expected_units")
 
 
+def at_places(places: DataFrame, ranked: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """``places`` with the products of ``ranked`` there. The first ``most`` places (the last key),
+    which all customers ask for, are broadcast."""
+    head, tail = F.col(keys[-1]) <= most, F.col(keys[-1]) > most
+    return (
+        places.where(head)
+        .join(F.broadcast(ranked.where(head)), keys)
+        .unionByName(places.where(tail).join(ranked.where(tail), keys))
+    )
+
+
 def product_recommendations(spark: SparkSession, source: Source, as_of: dt.date = AS_OF) -> DataFrame:
     """Five products for each customer to try next, best first.
 
     Candidates are the products that most customers ordered and this one didn't. Those of
-    categories that the customer orders often move up. A customer with ``n`` products finds
-    enough candidates in the first ``n + 5`` places of the popularity list, so no customer meets
-    the whole catalogue.
+    categories that the customer orders often move up. Within a category the order stays that of
+    popularity, so a customer with ``n`` products of it finds the best in its first ``n + 5``
+    places, and those of all other categories in the first places of the whole list. No customer
+    meets the whole catalogue.
     """
     t = open_v1(spark, source)
     products = t["pd_products"].select("product_id", F.coalesce("category_id", F.lit(-1)).alias("category_id"))
@@ -102,20 +112,28 @@ def product_recommendations(spark: SparkSession, source: Source, as_of: dt.date
         [F.col("buyers").desc(), "product_id"],
     )
     tastes = owned.groupBy("cust_id", "category_id").agg(F.count("*").alias("liked"))
-    places = (
-        owned.groupBy("cust_id")
-        .agg(F.count("*").alias("owned"))
-        .select("cust_id", "owned", F.explode(F.sequence(F.lit(1), F.col("owned") + SUGGESTIONS + RIVALS)).alias("place"))
-    )
-    head, tail = F.col("place") <= HEAD, F.col("place") > HEAD
+    shelved = assign_keys(ranked, "shelf", ["category_id", "place"])
+    shelves = shelved.groupBy("category_id").agg(F.min("shelf").alias("first"))
+    shelved = shelved.join(shelves, "category_id").withColumn("shelf", F.col("shelf") - F.col("first") + 1).drop("first")
+    sizes = owned.groupBy("cust_id").agg(F.count("*").alias("owned"))
+
+    def first_places(n: str, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(1).cast("long"), F.col(n) + SUGGESTIONS)).alias(name)
+
+    liked = at_places(
+        tastes.join(sizes, "cust_id").select("cust_id", "category_id", "owned", "liked", first_places("liked", "shelf")),
+        shelved,
+        ["category_id", "shelf"],
+        HEAD // max(1, shelves.count()),
+    ).drop("shelf")
+    others = at_places(sizes.select("cust_id", "owned", first_places("owned", "place")), ranked, ["place"], HEAD)
     candidates = (
-        places.where(head)
-        .join(F.broadcast(ranked.where(head)), "place")  # HEAD rows at most
-        .unionByName(places.where(tail).join(ranked.where(tail), "place"))
+        others.join(tastes, ["cust_id", "category_id"], "left_anti")
+        .withColumn("liked", F.lit(0).cast("long"))
+        .unionByName(liked)
         .join(owned.select("cust_id", "product_id"), ["cust_id", "product_id"], "left_anti")
-        .join(tastes, ["cust_id", "category_id"], "left")
     )
-    appeal = F.col("buyers") * (1 + F.coalesce("liked", F.lit(0)) / F.col("owned"))
+    appeal = F.col("buyers") * (1 + F.col("liked") / F.col("owned"))
     best_first = Window.partitionBy("cust_id").orderBy(F.desc("appeal"), "place")
     return (
         candidates.withColumn("appeal", appeal)

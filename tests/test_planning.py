@@ -50,6 +50,22 @@ def test_suggestions_are_new_to_the_customer(spark, monkeypatch):
         assert len({(r.cust_id, r.product_id) for r in found}) == len(found)
 
 
+def test_a_favourite_category_counts_from_far_down_the_list(spark, monkeypatch):
+    products = [product(i, 100, category=int(i > 30)) for i in range(1, 33)]
+    bought = {i: range(1, 31) for i in range(1, 11)} | {i: (31, 32) for i in range(11, 17)} | {17: (31,)}
+    db = database(
+        spark,
+        products=products,
+        orders=[order(i, cust=i) for i in bought],
+        order_details=[(i, p, 1) for i, ps in bought.items() for p in ps],
+        customers=[(i, "Имя", "Фамилия", None) for i in bought],
+    )
+    for head in (planning.HEAD, 2):
+        monkeypatch.setattr(planning, "HEAD", head)
+        found = planning.product_recommendations(spark, db).where("cust_id = 17").orderBy("rank").collect()
+        assert [r.product_id for r in found] == [32, 1, 2, 3, 4]
+
+
 def test_reports_of_empty_tables_are_empty(spark):
     db = database(spark)
     for report in (
