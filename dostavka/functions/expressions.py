@@ -126,3 +126,16 @@ def completed_years_age(birthday: ColumnOrName, as_of: _dt.date | str) -> Column
     )
     return calendar_year_age(b, as_of) - F.when(not_yet, 1).otherwise(0)
 
+
+
+def microseconds(ts: ColumnOrName) -> Column:
+    """Microseconds from 1970 to a zone-free timestamp, whatever the session's time zone."""
+    c = _col(ts)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """The beginning of the clock hour of a zone-free timestamp."""
+    c = _col(ts)
+    return c - F.make_dt_interval(mins=F.minute(c), secs=F.extract(F.lit("SECOND"), c))

@@ -64,7 +64,7 @@ def stream_path(spark: SparkSession, root: str, table: str) -> str:
     return first_found(spark, [f"{folder}/{table}*.parquet", f"{folder}/{table}"])
 
 
-def attempt_for(spark: SparkSession, files: str, output: str, checkpoint: str) -> tuple[str, str]:
+def attempt_for(spark: SparkSession, files: str | list[str], output: str, checkpoint: str) -> tuple[str, str]:
     """The output and checkpoint folders to go on with, below the given ones.
 
     A stream reads each file name once. If a file that an earlier run saw has been delivered
@@ -201,12 +201,12 @@ def default_locations(spark: SparkSession, job: str, source: str) -> tuple[str,
 
 
 def run_until_caught_up(
-    updates: DataFrame, output: str, checkpoint: str, name: str | None = None
+    updates: DataFrame, output: str, checkpoint: str, name: str | None = None, mode: str = "update"
 ):
     """Process everything available now in micro-batches, upserting each batch's changes
     into ``output``, and return the finished query."""
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode(mode)
         .foreachBatch(append_changes(output))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
