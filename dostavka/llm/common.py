@@ -63,7 +63,8 @@ def map_texts(
         for batch in batches:
             for part in byte_slices(batch, slice_bytes):
                 made = columns_of(part.column(len(kept)).to_pylist())
-                arrays = [pa.array(made[f.name], type=f.type) for f in new]
+                arrays = [made[f.name] for f in new]
+                arrays = [a if isinstance(a, pa.Array) else pa.array(a, f.type) for a, f in zip(arrays, new)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[: len(kept)], *arrays],
                     names=[*(f.name for f in kept), *(f.name for f in new)],

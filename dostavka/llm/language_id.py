@@ -22,7 +22,8 @@ from dostavka.llm.common import bounded, held, map_texts, read, tokenizer_file
 
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+").findall
-#: Longer words are cut into parts of this many letters, which keeps sums above underflow.
+#: Sums over words of at most this many letters stay above underflow. Longer words are scored one
+#: at a time; to learn from them they are cut.
 LONGEST = 32
 #: Words that are scored at once.
 BLOCK = 5_000
@@ -154,16 +155,35 @@ class Scorer:
 
     def learn(self, words: list[str]) -> None:
         """Add the log-likelihoods of ``words`` to the table."""
-        cut = [parts(w) for w in words]
-        flat = [p for ps in cut for p in ps]
-        scores = np.zeros((len(flat), len(self.model.languages)))
-        for i in range(0, len(flat), BLOCK):
-            places = Lattice(flat[i : i + BLOCK], self.found, len(self.model.pieces))
+        long = [w for w in words if len(w) >= LONGEST]
+        words = [w for w in words if len(w) < LONGEST]
+        scores = np.zeros((len(words) + len(long), len(self.model.languages)))
+        for i in range(0, len(words), BLOCK):
+            places = Lattice(["▁" + w for w in words[i : i + BLOCK]], self.found, len(self.model.pieces))
             sums = places.forward(self.model.probabilities[places.piece])
-            scores[i : i + BLOCK] = np.log(sums[np.arange(len(places.sizes)), places.sizes])
-        firsts = np.cumsum([0, *map(len, cut[:-1])])
-        self.row.update(zip(words, range(len(self.table), len(self.table) + len(words))))
-        self.table = np.concatenate([self.table, np.add.reduceat(scores, firsts, axis=0)])
+            scores[i : i + len(places.sizes)] = np.log(sums[np.arange(len(places.sizes)), places.sizes])
+        for i, word in enumerate(long, len(words)):
+            scores[i] = self.long_word("▁" + word)
+        self.row.update(zip([*words, *long], range(len(self.table), len(self.table) + len(scores))))
+        self.table = np.concatenate([self.table, scores])
+
+    def long_word(self, word: str) -> np.ndarray:
+        """Log-likelihoods of a word of any length. The sums are scaled anew after each letter, and
+        only as many are kept as the longest piece has letters."""
+        probabilities, longest = self.model.probabilities, max(map(len, self.model.pieces), default=1)
+        sums, scale = np.zeros((longest + 1, probabilities.shape[1])), np.zeros(probabilities.shape[1])
+        sums[0] = 1
+        matches = self.found.iter(word) if self.model.pieces else iter(())
+        found = next(matches, None)
+        for at in range(len(word)):
+            total = sums[0] * probabilities[-1]
+            while found is not None and found[0] == at:
+                size, piece = found[1]
+                total = total + sums[size - 1] * probabilities[piece]
+                found = next(matches, None)
+            sums = np.concatenate([[total], sums[:-1]]) / total
+            scale += np.log(total)
+        return scale
 
     def predict(self, texts: list[bytes | None]) -> dict[str, list]:
         """Most likely language and its posterior, or ``und`` and 0 without a letter."""

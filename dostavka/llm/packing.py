@@ -161,9 +161,16 @@ def measured(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) ->
         coder = encoder(tokenizer_path)
 
         def columns(texts: list[bytes | None]) -> dict[str, list]:
-            ids = [np.frombuffer(coder.encode(t or b""), "<i4") for t in texts]
-            made = {"n_tokens": [len(i) + 1 for i in ids], "cluster": [copy_keys(i) for i in ids]}
-            return made if end_id is None else made | {"tokens": [np.append(i, np.int32(end_id)) for i in ids]}
+            encoded = [coder.encode(t or b"") for t in texts]
+            made = {"n_tokens": [len(e) // 4 + 1 for e in encoded]}
+            made["cluster"] = [copy_keys(np.frombuffer(e, "<i4")) for e in encoded]
+            if end_id is not None:
+                # One buffer holds the tokens of all texts.
+                end = np.array([end_id], "<i4").tobytes()
+                flat = np.frombuffer(end.join([*encoded, b""]), "<i4")
+                ends = np.cumsum([0, *made["n_tokens"]]).astype(np.int32)
+                made["tokens"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            return made
 
         return columns
 

@@ -155,7 +155,7 @@ def spelling_variants(counts: DataFrame, times: int = 2) -> DataFrame:
     null. ``root`` is where following forms ends: the word itself if it has none. Null words are
     left out; other columns don't matter.
     """
-    words = numbered_words(counts.where("word is not null").select("word", "n"))
+    words = numbered_words(stored(counts.where("word is not null").select("word", "n"), "word-counts"))
     near = near_pairs(words).groupBy("id").agg(
         F.count("*").alias("n_near"),
         F.max(F.struct(F.col("near_n").alias("n"), (-F.col("near_id")).alias("last"))).alias("best"),

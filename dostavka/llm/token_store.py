@@ -57,7 +57,8 @@ class WordEncoder:
             return ids
         text = word.decode()
         stem = text.rstrip(ENDINGS)
-        if stem != text and stem[-1:].isalnum():
+        # "İ" lower-cases to two characters, of which the second joins what follows.
+        if stem != text and stem[-1:].lower().isalnum():
             ids = self.word(stem.encode()) + self.word(text[len(stem) :].encode())
         elif PLAIN_WORD(text):
             tokens = self.tokenizer.model.tokenize(text.lower().translate(self.byte_letters))

@@ -22,8 +22,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ke
 
 def made_texts() -> list[str | None]:
     rng = random.Random(5)
-    words = ["the", "Of", "and,", "rain", "über", "niño's", "12", "x=3;", "don't", "été", "…", "a" * 70]
-    texts = [" ".join(rng.choice(words) + rng.choice(["", "a", "b", "."]) for _ in range(rng.choice([3, 60, 200]))) for _ in range(40)]
+    words = ["the", "Of", "and,", "rain", "über", "niño's", "12", "x=3;", "don't", "été", "…", "PARTİSİ", "a" * 70]
+    texts = [" ".join(rng.choice(words) + rng.choice(["", "a", "b", ".", "?!"]) for _ in range(rng.choice([3, 60, 200]))) for _ in range(40)]
     passage = " ".join(f"w{i}" for i in range(60))
     texts += [texts[1], texts[1], texts[2].replace(" ", "\n"), texts[3] + " " + passage, passage + " " + texts[4]]
     texts += [" ".join(["same"] * 90), "b " + " ".join(["same"] * 36), passage + " once more " + passage]

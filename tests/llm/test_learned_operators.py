@@ -3,10 +3,13 @@
 The odd rows and the texts of random words are made up for these tests.
 """
 
+import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ def test_all_segmentations_are_summed():
     model = language_id.fit([("x", "abab", 3), ("y", "bbb", 2)], ["a", "b", "ab", "▁a", "▁", "▁b"])
     chance = dict(zip(model.pieces, model.probabilities[:, 0]))
 
+    @cache
     def total(word):
         if not word:
             return 1.0
@@ -51,9 +55,12 @@ def test_all_segmentations_are_summed():
         )
 
     scorer = language_id.Scorer(model)
-    scorer.learn(["abab", "ba"])
-    assert scorer.table[0, 0] == pytest.approx(__import__("math").log(total("▁abab")))
-    assert scorer.table[1, 0] == pytest.approx(__import__("math").log(total("▁ba")))
+    long = "abbacab" * 6
+    scorer.learn(["abab", "ba", long, "a" * 20_000])
+    assert scorer.table[0, 0] == pytest.approx(math.log(total("▁abab")))
+    assert scorer.table[1, 0] == pytest.approx(math.log(total("▁ba")))
+    assert scorer.table[scorer.row[long], 0] == pytest.approx(math.log(total("▁" + long)))
+    assert np.isfinite(scorer.table).all()
 
 
 def test_no_labels_and_no_rows(spark, docs, pieces):
