@@ -77,6 +77,7 @@ def test_quality_of_documents_outside_the_sample(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     learn = labels.where("doc_id % 4 <> 0")
+    docs = docs.withColumns({"good": F.lit("own"), "metadata": F.lit(1), "words": F.lit(None)})
     scored = quality_classifier.score(docs, quality_classifier.train(docs, learn))
     unseen = scored.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     right = sum((r.score >= 0.5) == (r.quality == 1 and r.toxic != 1) for r in unseen)
