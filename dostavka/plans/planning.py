@@ -34,7 +34,7 @@ SCORES = 5
 
 def before(as_of: dt.date) -> Column:
     """Whether an order was placed before the day ``as_of``."""
-    return F.col("order_date") < F.lit(dt.datetime.combine(as_of, dt.time()))
+    return F.col("order_date") < F.lit(f"{as_of} 00:00:00").cast("timestamp_ntz")
 
 
 def product_demand_forecast(spark: SparkSession, source: Source, as_of: dt.date = AS_OF) -> DataFrame:
@@ -153,7 +153,8 @@ def score_of(df: DataFrame, key: str, measure: str, n: int) -> Column:
     cuts = [-(-n * j // SCORES) for j in range(1, SCORES)]
     placed = assign_keys(df.select(key, measure), "place", [measure, key])
     limits = {r.place: r[measure] for r in placed.where(F.col("place").isin(cuts)).collect()}
-    above = [(F.col(measure) > F.lit(limits[c])).cast("int") for c in cuts if c in limits]
+    kind = df.schema[measure].dataType
+    above = [(F.col(measure) > F.lit(str(limits[c])).cast(kind)).cast("int") for c in cuts if c in limits]
     return sum(above, F.lit(1)).alias(measure)
 
 
