@@ -24,6 +24,8 @@ from dostavka.llm.common import map_texts, read, stored
 from dostavka.llm.components import Forest, components
 
 LOW_BITS = 0x5555555555555555
+#: Tasks over which the fingerprints of one component are dealt.
+SHARES = 32
 shingle_hash = partial(xxhash.xxh64_intdigest, seed=42)
 
 
@@ -122,13 +124,14 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = 4) ->
     marked = stored(fingerprints(docs, words_each), "fingerprints")
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = components(fingerprint_links(classes.select("fingerprint"), max_bits))
-    rooted = classes.join(found, classes.fingerprint == found.node, "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
-    )
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.join(named, "root").drop("root", "first"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    rooted = classes.join(found, classes.fingerprint == found.node, "left")
+    alone = rooted.where("component IS NULL").select("fingerprint", F.col("first").alias("component_id"))
+    # A component may have very many fingerprints: they are dealt over SHARES copies of its name.
+    linked = rooted.where("component IS NOT NULL").withColumn("share", F.pmod(F.xxhash64("fingerprint"), F.lit(SHARES)))
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share")
+    named = linked.groupBy("component").agg(F.min("first").alias("component_id")).select("*", shares)
+    together = linked.join(named, ["component", "share"]).select("fingerprint", "component_id")
+    return marked.join(alone.union(together), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
