@@ -22,15 +22,16 @@ from dostavka.operators import (
     extract_bridge,
     extract_child,
     extract_dimension,
+    insert_select,
     require_valid,
     single_value,
     update_where,
     updated_rows,
     violation_report,
 )
-from dostavka.sources import open_v1
-from dostavka.sources.publish import publication_paths
-from dostavka.sources.schemas import V2_SCHEMAS
+from dostavka.sources import create_table, open_v1, publish_tables, read_published
+from dostavka.sources.publish import default_target, new_attempt, publication_paths, publish, write_tables
+from dostavka.sources.schemas import PHONES, V2_SCHEMAS
 from dostavka.sources.tables import LazyTables
 
 Source = str | Mapping[str, DataFrame]
@@ -252,32 +253,69 @@ def close_executed_orders_returning(spark: SparkSession, source: Source) -> Data
     return closed_rows(open_v1(spark, source)["pd_orders"])
 
 
-def normalize_phones(spark: SparkSession, source: Source) -> DataFrame:
-    """The employee phone table: one numbered row per employee, comment empty."""
-    return split_phones(open_v1(spark, source)["pd_employees"])[1]
+def _published(
+    spark: SparkSession, source: Source, job: str, tables: Mapping[str, DataFrame], target: str | None
+) -> dict[str, DataFrame]:
+    """Publish ``tables`` together, in ``target`` or the job's own folder, and open them there."""
+    target = target or default_target(spark, f"dostavka-{job}", source)
+    publish_tables(spark, tables, target)
+    return read_published(spark, target)
 
 
-def normalize_posts(spark: SparkSession, source: Source) -> DataFrame:
-    """The employee-post link table joined to its post: ``id, post_id, employee_id, post``."""
-    _, posts, link = split_posts(open_v1(spark, source)["pd_employees"])
-    return link.join(posts, "post_id").select("id", "post_id", "employee_id", "post")
+def normalize_phones(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The employee phone table: one numbered row per employee, comment empty.
 
+    The table is created, then filled from the employees; it is published in ``target`` together
+    with the employees, who lose their phone column."""
+    employees, phones = split_phones(open_v1(spark, source)["pd_employees"])
+    target = target or default_target(spark, "dostavka-phones", source)
+    attempt, folder = new_attempt(target)
+    path = f"{folder}/pd_employee_phone_number"
+    empty = create_table(spark, PHONES, path)
+    insert_select(empty, phones.select("phone_id", "phone", "emp_id")).write.mode("append").parquet(path)
+    written = write_tables(spark, folder, {"pd_employees": employees})
+    written["pd_employee_phone_number"] = spark.read.schema(PHONES).parquet(path)
+    publish(spark, target, attempt, written)
+    return written["pd_employee_phone_number"]
 
-def normalize_areas(spark: SparkSession, source: Source) -> DataFrame:
-    """Locations with the district replaced by its area id, kept as text as written."""
-    return split_areas(open_v1(spark, source)["pd_locations"])[0]
 
+def normalize_posts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The employee-post link table joined to its post: ``id, post_id, employee_id, post``.
 
-def normalize_areas_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """Locations with the district replaced by a 64-bit area id. Fails if an id has no area."""
+    Posts, links and the employees without their post column are published in ``target``."""
+    employees, posts, link = split_posts(open_v1(spark, source)["pd_employees"])
+    tables = {"pd_employees": employees, "pd_posts": posts, "pd_employee_post": link}
+    new = _published(spark, source, "posts", tables, target)
+    return new["pd_employee_post"].join(new["pd_posts"], "post_id").select("id", "post_id", "employee_id", "post")
+
+
+def normalize_areas(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Locations with the district replaced by its area id, kept as text as written. Published in
+    ``target`` together with the areas."""
+    locations, areas = split_areas(open_v1(spark, source)["pd_locations"])
+    tables = {"pd_locations": locations, "pd_areas": areas}
+    return _published(spark, source, "areas", tables, target)["pd_locations"]
+
+
+def normalize_areas_corrected(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Locations with the district replaced by a 64-bit area id, published in ``target`` together
+    with the areas. Fails if an id has no area."""
     locations, areas = split_areas(open_v1(spark, source)["pd_locations"], "bigint")
     key = ForeignKey("pd_locations", "fk_area_id", "area_id", "pd_areas", "area_id")
-    require_valid(violation_report({"pd_locations": locations, "pd_areas": areas}, [key]))
-    return locations
+    tables = {"pd_locations": locations, "pd_areas": areas}
+    require_valid(violation_report(tables, [key]))
+    return _published(spark, source, "numbered-areas", tables, target)["pd_locations"]
 
 
-def purge_cancelled_orders(spark: SparkSession, source: Source) -> DataFrame:
+def purge_cancelled_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Order lines left after cancelled orders (state exactly 'CANCEL', after closing
-    executed orders) are deleted together with their lines."""
+    executed orders) are deleted together with their lines.
+
+    The remaining orders and lines are published in ``target``, with the table
+    ``constraint_violations``: how many lines name an order that doesn't exist."""
     t = open_v1(spark, source)
-    return purge_cancelled(close_orders(t["pd_orders"]), t["pd_order_details"])[1]
+    orders, lines = purge_cancelled(close_orders(t["pd_orders"]), t["pd_order_details"])
+    tables = {"pd_orders": orders, "pd_order_details": lines}
+    key = ForeignKey("pd_order_details", "fk_order_id", "order_id", "pd_orders", "order_id")
+    report = {"constraint_violations": violation_report(tables, [key])}
+    return _published(spark, source, "purged-orders", tables | report, target)["pd_order_details"]

@@ -149,10 +149,9 @@ def stream_overdue_order_alerts(
     run_until_caught_up(updates, output, checkpoint)
     keys = ["order_id", "deadline"]
     compact_if_due(spark, output, keys, updates.schema, compact_after)
-    covered = spark.read.schema(ORDER_CHANGES).parquet(files).agg(F.min("changed_at").alias("a"), F.max("changed_at").alias("b"))
+    feed = spark.read.schema(ORDER_CHANGES).parquet(files)
+    began, ended = feed.agg(F.min("changed_at")).scalar(), feed.agg(F.max("changed_at")).scalar()
     alerts = read_latest(spark, output, keys, updates.schema).where("raised")
     since_1970 = F.make_dt_interval(secs=(F.col("deadline") / 1_000_000).cast("decimal(18,6)"))
     timed = alerts.withColumn("deadline", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970)
-    return timed.join(F.broadcast(covered), F.col("deadline").between(F.col("a"), F.col("b"))).select(
-        "order_id", "deadline", "cust_id", "emp_id"
-    )
+    return timed.where(F.col("deadline").between(began, ended)).select("order_id", "deadline", "cust_id", "emp_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dostavka.plans import audits, migration, reports
-from dostavka.sources import SchemaMismatch, open_v1
+from dostavka.sources import SchemaMismatch, open_v1, read_v1
 from dostavka.sources.publish import read_published
 from tests.oracle import assert_same_rows, reference_sql
 
@@ -83,3 +83,24 @@ def test_migration_row_counts_match_reference_sql(spark, tables):
     assert_same_rows(
         audits.migrate_v1_to_v2(spark, folder, target), reference_sql("migrate_v1_to_v2"), folder
     )
+
+
+def test_single_steps_write_their_tables(spark, odd, scratch_dir):
+    steps = {
+        migration.normalize_phones: {"pd_employees", "pd_employee_phone_number"},
+        migration.normalize_posts: {"pd_employees", "pd_posts", "pd_employee_post"},
+        migration.normalize_areas: {"pd_locations", "pd_areas"},
+        migration.normalize_areas_corrected: {"pd_locations", "pd_areas"},
+        migration.purge_cancelled_orders: {"pd_orders", "pd_order_details", "constraint_violations"},
+    }
+    for step, names in steps.items():
+        target = os.path.join(scratch_dir, step.__name__)
+        returned = step(spark, odd, target)
+        new = read_published(spark, target)
+        assert new.keys() == names
+        if "pd_employees" in new:
+            assert set(new["pd_employees"].columns) < set(read_v1(spark, odd)["pd_employees"].columns)
+        assert returned.count() == new[sorted(names & {"pd_employee_phone_number", "pd_employee_post", "pd_locations", "pd_order_details"})[0]].count()
+    report = new["constraint_violations"].first()
+    unknown = new["pd_order_details"].join(new["pd_orders"], "order_id", "left_anti").count()
+    assert (report.rule_name, report.violations) == ("fk_order_id", unknown) and unknown > 0
