@@ -141,27 +141,30 @@ def product_sequences(baskets: DataFrame, least: int) -> DataFrame:
     place where it can end is kept; what the customer buys after it are the ways to go on. Only
     sequences that enough customers follow grow further, so no candidates are formed in vain.
     """
-    def frequent(ends: DataFrame) -> DataFrame:
-        return ends.groupBy("products").agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
-
-    first = baskets.groupBy("cust_id", F.array("product_id").alias("products")).agg(F.min("place").alias("place"))
-    single = frequent(first).select("products")
-    items = baskets.join(single.select(F.col("products")[0].alias("product_id")), "product_id", "left_semi")
-    items = items.select("cust_id", "product_id", F.col("place").alias("later")).distinct().checkpoint()
-    ends, found = first.join(single, "products", "left_semi").checkpoint(), None
+    def frequent(grown: DataFrame) -> DataFrame:
+        """Numbered sequences, each as the number of a shorter one and a product."""
+        followed = grown.groupBy("sequence", "product_id").agg(F.count("*").alias("customers"))
+        return followed.where(F.col("customers") >= least).checkpoint().withColumn("longer", F.monotonically_increasing_id())
+
+    def ends_of(grown: DataFrame, kept: DataFrame) -> DataFrame:
+        return grown.join(kept, ["sequence", "product_id"]).select("cust_id", F.col("longer").alias("sequence"), "place")
+
+    grown = baskets.groupBy("cust_id", F.lit(0).cast("long").alias("sequence"), "product_id").agg(F.min("place").alias("place"))
+    kept = frequent(grown)
+    names = kept.select(F.col("longer").alias("sequence"), F.array("product_id").alias("products"))
+    items = baskets.join(kept, "product_id", "left_semi").select("cust_id", "product_id", F.col("place").alias("later"))
+    items, ends, found = items.distinct().checkpoint(), ends_of(grown, kept), None
     while True:
-        grown = (
-            ends.join(items, "cust_id")
-            .where("later > place")
-            .groupBy("cust_id", F.concat("products", F.array("product_id")).alias("products"))
-            .agg(F.min("later").alias("place"))
-            .checkpoint()
-        )
-        longer = frequent(grown).checkpoint()
-        found = longer if found is None else found.union(longer)
+        later = ends.join(items, "cust_id").where("later > place")
+        grown = later.groupBy("cust_id", "sequence", "product_id").agg(F.min("later").alias("place")).checkpoint()
+        kept = frequent(grown)
+        longer = kept.join(names, "sequence").select(
+            "longer", F.concat("products", F.array("product_id")).alias("products"), "customers"
+        ).checkpoint()
+        found = longer.drop("longer") if found is None else found.union(longer.drop("longer"))
         if longer.isEmpty():
             return found
-        ends = grown.join(longer, "products", "left_semi").checkpoint()
+        names, ends = longer.select(F.col("longer").alias("sequence"), "products"), ends_of(grown, kept)
 
 
 def repeated_product_sequences(spark: SparkSession, source: Source, share: float = FOLLOWERS) -> DataFrame:
