@@ -2,10 +2,14 @@
 
 A fingerprint maps to the counts of set bits in its 32 two-bit segments. Two fingerprints
 differ in at least as many bits as their counts differ in total (Manhattan distance), so only
-points close to each other can link. The counts are cut into ``max_bits + 2`` groups: points
-within ``max_bits`` agree on two whole groups at least, which makes every choice of two groups
-a grid whose cells are joined. Within a cell, a range join on the sum of all counts bounds the
-distance again, and what is left is verified on the fingerprints themselves.
+points close to each other can link. The counts are cut into ``max_bits + g`` groups: points
+within ``max_bits`` agree on ``g`` whole groups at least, which makes every choice of ``g``
+groups a grid whose cells are joined. More fingerprints get a larger ``g``, so cells stay small.
+Within a cell, a range join on the sum of all counts and then the Manhattan distance itself
+bound the distance from below, and what is left is verified on the fingerprints themselves.
+
+Counts are written in unary, two bits each (0, 1 and 2 as 00, 01 and 11). The Manhattan distance
+of two points is then the number of bits in which their codes differ.
 """
 
 from __future__ import annotations
@@ -55,13 +59,30 @@ def fingerprints(docs: DataFrame, words_each: int = 4) -> DataFrame:
     )
 
 
-def grid_masks(max_bits: int) -> list[int]:
-    """The bits of every two of ``max_bits + 2`` groups of segments, as signed integers."""
-    groups = [sum(3 << (2 * int(s)) for s in part) for part in np.array_split(np.arange(32), max_bits + 2)]
-    masks = [a | b for a, b in combinations(groups, 2)]
+def groups_to_agree(n: int) -> int:
+    """How many groups a cell fixes for ``n`` fingerprints. A cell fixes about 1.5 bits for each of
+    its segments; another group is added until chance leaves few fingerprints in a cell."""
+    agree = 2
+    while agree < 5 and n > 1 << (8 * agree + 6):
+        agree += 1
+    return agree
+
+
+def grid_masks(max_bits: int, agree: int = 2) -> list[int]:
+    """The bits of every ``agree`` of ``max_bits + agree`` groups of segments, as signed integers."""
+    parts = np.array_split(np.arange(32), max_bits + agree)
+    groups = [sum(3 << (2 * int(s)) for s in part) for part in parts]
+    masks = [sum(chosen) for chosen in combinations(groups, agree)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def segment_counts(prints: np.ndarray) -> np.ndarray:
+    """Set bits of each two-bit segment, in unary."""
+    bits, low = prints.view(np.uint64), np.uint64(LOW_BITS)
+    high = bits >> np.uint64(1)
+    return ((bits | high) & low) | ((bits & high & low) << np.uint64(1))
+
+
 def cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links within cells, from rows sorted by cell and by bit count: for each set of linked
     fingerprints in a cell one link less than it has members, never all pairs."""
@@ -69,6 +90,7 @@ def cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.
 
     def joined(grid, cell, ones, prints) -> pa.RecordBatch:
         forest, left, step = Forest(len(prints)), np.arange(len(prints)), 0
+        counts = segment_counts(prints)
         while len(left):
             step += 1
             left = left[left + step < len(prints)]
@@ -76,8 +98,10 @@ def cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.
             near = (grid[left] == grid[right]) & (cell[left] == cell[right])
             near &= ones[right] - ones[left] <= max_bits
             left, right = left[near], right[near]
-            same = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_bits
-            forest.link(left[same], right[same])
+            close = np.bitwise_count(counts[left] ^ counts[right]) <= max_bits
+            nearest, other = left[close], right[close]
+            same = np.bitwise_count((prints[nearest] ^ prints[other]).view(np.uint64)) <= max_bits
+            forest.link(nearest[same], other[same])
         a, b = forest.edges()
         return pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], names=["a", "b"])
 
@@ -92,15 +116,15 @@ def cell_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.
     yield joined(*rest)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Links (a, b) that connect all distinct ``prints`` differing in ``max_bits`` or fewer."""
-    bits, high = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1)
-    one = bits.bitwiseXOR(high).bitwiseAND(F.lit(LOW_BITS))
-    counts = one.bitwiseOR(F.shiftleft(bits.bitwiseAND(high).bitwiseAND(F.lit(LOW_BITS)), 1))
+def fingerprint_links(prints: DataFrame, max_bits: int = 4, agree: int = 2) -> DataFrame:
+    """Links (a, b) that connect all distinct ``prints`` differing in ``max_bits`` or fewer.
+    ``agree`` changes the size of the cells, never the result."""
+    bits, high, low = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1), F.lit(LOW_BITS)
+    counts = bits.bitwiseOR(high).bitwiseAND(low).bitwiseOR(F.shiftleft(bits.bitwiseAND(high).bitwiseAND(low), 1))
     grids = F.array(
         *[
             F.struct(F.lit(i).alias("grid"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell"))
-            for i, m in enumerate(grid_masks(max_bits))
+            for i, m in enumerate(grid_masks(max_bits, agree))
         ]
     )
     return (
@@ -123,7 +147,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = 4) ->
     """
     marked = stored(fingerprints(docs, words_each), "fingerprints")
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    found = components(fingerprint_links(classes.select("fingerprint"), max_bits))
+    links = fingerprint_links(classes.select("fingerprint"), max_bits, groups_to_agree(marked.count()))
+    found = components(links)
     rooted = classes.join(found, classes.fingerprint == found.node, "left")
     alone = rooted.where("component IS NULL").select("fingerprint", F.col("first").alias("component_id"))
     # A component may have very many fingerprints: they are dealt over SHARES copies of its name.

@@ -7,12 +7,12 @@ pairs the same name. Equal symbols never join, so in a run of one word every wor
 symbol of its own; its symbols share one name and are looked up once.
 
 Where a window of ``w`` words occurs twice, each round can parse it differently only at its
-edges, by one symbol there. After ``r`` rounds with ``2 * (2**r - 1) < w`` both places thus have
-a symbol that starts at the same offset below ``2**r``, with the rest of the window behind it.
-So it is enough to look for repeated symbol starts with that much context, about a third of all
-positions. The windows around these are then compared by 96-bit hashes.
+edges, by one symbol there: after ``r`` rounds by ``e = 2**r - 1`` words at most. Both places
+thus have a symbol that starts at the same offset up to ``e``, and from there the same symbols
+over the next ``w - 2 * e`` words. So the names of these symbols, looked up over all documents,
+reveal every repeat; the windows around them are then verified by 96-bit hashes of their words.
 
-Documents are worked on in blocks. A block asks about each distinct hash once, whatever the
+Documents are worked on in blocks. A block asks about each distinct name once, whatever the
 number of copies in it, and the answer is one bit a question.
 """
 
@@ -82,9 +82,9 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([*counts, np.zeros(0, np.int64)]).astype(np.int64)
 
 
-def symbol_starts(words: np.ndarray, firsts: np.ndarray, rounds: int) -> np.ndarray:
-    """Where symbols start after ``rounds`` of recompression. ``firsts`` marks each document's
-    first word, before which nothing is joined."""
+def parse(words: np.ndarray, firsts: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the symbols after ``rounds`` of recompression, and where they start. ``firsts``
+    marks each document's first word, before which nothing is joined."""
     names, at, first = words, np.arange(len(words)), firsts
     for step in range(rounds):
         right = mix(names + np.uint64(step + 1)) >> np.uint64(63) == 1
@@ -94,7 +94,7 @@ def symbol_starts(words: np.ndarray, firsts: np.ndarray, rounds: int) -> np.ndar
         stays = np.ones(len(names), bool)
         stays[joined + 1] = False
         names, at, first = names[stays], at[stays], first[stays]
-    return at
+    return names, at
 
 
 class Questions:
@@ -156,7 +156,7 @@ class Block:
     def __init__(self, texts: list[bytes], window: int, buckets: int):
         self.window, self.buckets = window, buckets
         rounds = 0
-        while 2 * (2 ** (rounds + 1) - 1) < window:
+        while 3 * 2 ** (rounds + 1) - 2 <= window:  # what both places share holds a whole symbol
             rounds += 1
         self.reach = 2**rounds - 1
         words, self.counts = word_hashes(texts)
@@ -165,13 +165,15 @@ class Block:
         self.end = np.repeat(self.ends, self.counts)
         self.words = words
         self.rolling = Rolling(words, BASES[1])
-        at = symbol_starts(words, self.begin == np.arange(len(words)), rounds)
-        context = window - self.reach
-        self.at = at[at + context <= self.end[at]]
-        self.symbols = Questions(self.rolling.of(self.at, self.at + context), np.zeros(0, np.uint32), buckets)
+        names, at = parse(words, self.begin == np.arange(len(words)), rounds)
+        symbol_ends = np.append(at[1:], len(words))
+        inside = np.flatnonzero(at + window - self.reach <= self.end[at])
+        self.at = at[inside]
+        shared = np.searchsorted(symbol_ends, self.at + window - 2 * self.reach, side="right")
+        self.symbols = Questions(Rolling(names, BASES[1]).of(inside, shared), np.zeros(0, np.uint32), buckets)
 
     def windows(self, answers: dict[int, bytes]) -> tuple[np.ndarray, Questions]:
-        """Starts of the windows that hold a repeated symbol start, and their hashes."""
+        """Starts of the windows that hold repeated symbols, and their hashes."""
         at = self.at[self.symbols.repeated(answers)]
         change = np.zeros(len(self.words) + 1, np.int64)
         np.add.at(change, np.maximum(at - self.reach, self.begin[at]), 1)

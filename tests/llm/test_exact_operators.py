@@ -145,14 +145,16 @@ def test_fingerprints_and_their_components(spark):
     assert len(set(root)) < len(set(prints))
 
 
-def test_grid_join_finds_every_link(spark):
+@pytest.mark.parametrize("agree", [2, 3, 5])
+def test_grid_join_finds_every_link(spark, agree):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(60)]
     for p in prints[:40]:
         for bits in range(1, 7):
             prints.append(p ^ sum(1 << b for b in rng.sample(range(64), bits)))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = simhash_dedup.fingerprint_links(spark.createDataFrame([(p,) for p in set(signed)], "fingerprint long"))
+    table = spark.createDataFrame([(p,) for p in set(signed)], "fingerprint long")
+    links = simhash_dedup.fingerprint_links(table, agree=agree)
     found = {r.node: r.component for r in simhash_dedup.components(links).collect()}
     root = components_of(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     groups = {}
@@ -203,6 +205,19 @@ def test_repeated_passages(docs, rows, window, block_bytes):
     assert all(texts[r.kept_text] for r in found if not r.n_removed)
 
 
+def test_equal_windows_share_the_names_of_their_symbols():
+    rng = random.Random(5)
+    for window in (3, 4, 12, 22, 35):
+        for letters in ("ab", "abcdefgh"):
+            shared = rng.choices(letters, k=window)
+            blocks = []
+            for _ in range(50):
+                before, after = (rng.choices("wxyz", k=rng.randrange(40)) for _ in range(2))
+                blocks.append(substring_dedup.Block([" ".join(before + shared + after).encode()], window, 1))
+            for one, other in zip(blocks, blocks[1:]):
+                assert set(one.symbols.distinct.tolist()) & set(other.symbols.distinct.tolist())
+
+
 def test_shards(spark, docs, rows):
     path = new_folder(spark, "shards")
     sharding.write_shards(docs, path, shards=5, bucket_bytes=20_000)
