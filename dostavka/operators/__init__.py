@@ -25,7 +25,7 @@ from dostavka.operators.constraints import (
     require_valid,
     violation_report,
 )
-from dostavka.operators.hierarchy import chain_top
+from dostavka.operators.hierarchy import chain_top, totals_below
 from dostavka.operators.keys import assign_keys
 from dostavka.operators.lookup import single_value, top_with_ties
 from dostavka.operators.normalize import extract_bridge, extract_child, extract_dimension
@@ -53,6 +53,7 @@ __all__ = [
     "require_valid",
     "violation_report",
     "chain_top",
+    "totals_below",
     "assign_keys",
     "single_value",
     "top_with_ties",

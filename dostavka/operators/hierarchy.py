@@ -10,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from dostavka.sources.tables import shared_work_dir
@@ -67,3 +69,53 @@ def chain_top(
         F.when(F.col("done"), F.col("anc")).alias("top"),
         F.when(F.col("done"), F.col("d")).cast("int").alias("levels"),
     )
+
+
+def cycle_names(links: DataFrame) -> DataFrame:
+    """The nodes on cycles of ``links`` (n, p), each node with one parent at most, as ``n, cycle``:
+    ``cycle`` is the smallest node of the same cycle."""
+    shared_work_dir(links.sparkSession)
+    state = links.select("n", F.col("p").alias("anc"), F.least("n", "p").alias("cycle")).checkpoint()
+    reach, before, left = 1, None, state.count()
+    # Nodes below a top drop out as soon as their pointer passes it. Once none does, all that are
+    # left lead into cycles, and pointers that span as many links as there are nodes end on them.
+    while left and (left != before or reach < left):
+        hop = state.select(F.col("n").alias("anc"), F.col("anc").alias("next"), F.col("cycle").alias("least"))
+        state = state.join(hop, "anc").select(
+            "n", F.col("next").alias("anc"), F.least("cycle", "least").alias("cycle")
+        )
+        state = state.checkpoint()
+        reach, before, left = 2 * reach, left, state.count()
+    on_cycle = state.select(F.col("anc").alias("n")).distinct()
+    return state.join(on_cycle, "n", "left_semi").select("n", "cycle")
+
+
+def totals_below(nodes: DataFrame, node: str, parent: str, values: Sequence[str]) -> DataFrame:
+    """For each row of ``nodes`` (unique ``node`` ids), the sums of ``values`` over the node and
+    all nodes below it at any depth. Nodes of one cycle are below each other and count once.
+
+    Every round adds to each node the sums of those nodes whose pointer names it, then doubles
+    the pointers' span, so no pairs of nodes and ancestors are ever formed.
+    """
+    rows = nodes.select(F.col(node).alias("n"), F.col(parent).alias("p"), *values)
+    existing = rows.select(F.col("n").alias("p"))
+    cycles = cycle_names(rows.select("n", "p").join(existing, "p", "left_semi"))
+    rows = rows.join(cycles, "n", "left").withColumn("root", F.coalesce("cycle", "n")).checkpoint()
+    # Each cycle becomes one node without a parent.
+    above = rows.select(F.col("n").alias("p"), F.col("root").alias("anc"))
+    parents = rows.where("cycle IS NULL").join(above, "p").select(F.col("n").alias("root"), "anc")
+    sums = rows.groupBy("root").agg(*[F.sum(v).alias(v) for v in values])
+    state = sums.join(parents, "root", "left").checkpoint()
+    while state.where("anc IS NOT NULL").limit(1).count():
+        moving = state.where("anc IS NOT NULL")
+        below = moving.groupBy(F.col("anc").alias("root")).agg(*[F.sum(v).alias(f"{v}_below") for v in values])
+        hop = state.where("anc IS NOT NULL").select(F.col("root").alias("anc"), F.col("anc").alias("next"))
+        moved = moving.join(hop, "anc").select("root", F.col("next").alias("anc"))
+        state = (
+            state.drop("anc")
+            .join(below, "root", "left")
+            .join(moved, "root", "left")
+            .select("root", *[(F.col(v) + F.coalesce(f"{v}_below", F.lit(0))).alias(v) for v in values], "anc")
+            .checkpoint()
+        )
+    return rows.select(F.col("n").alias(node), "root").join(state.drop("anc"), "root").drop("root")

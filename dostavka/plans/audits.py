@@ -153,6 +153,16 @@ def validate_v2_constraints(spark: SparkSession, source: Source) -> DataFrame:
 RULE_REPORT = "_rule_report"
 
 
+def publish_v2(spark: SparkSession, v2: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Write the V2 tables and the report of all rules over them, then publish them together in
+    ``target``. Returns one row per V2 table with the rows written."""
+    attempt, folder = new_attempt(target)
+    written = write_tables(spark, folder, {name: v2[name] for name in v2})
+    report = violation_report(written, all_rules())
+    written.update(write_tables(spark, folder, {RULE_REPORT: report.coalesce(1)}))
+    return publish(spark, target, attempt, written).filter(F.col("table_name") != RULE_REPORT)
+
+
 def migrate_v1_to_v2(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -171,11 +181,6 @@ def migrate_v1_to_v2(
         if not isinstance(source, str):
             raise ValueError("a target folder is needed when the source is not a folder")
         target = default_target(spark, "dostavka-v2", source)
-    v2 = V2Tables(v1)
-    attempt, folder = new_attempt(target)
-    written = write_tables(spark, folder, {name: v2[name] for name in v2})
-    report = violation_report(written, all_rules())
-    written.update(write_tables(spark, folder, {RULE_REPORT: report.coalesce(1)}))
-    entry = publish(spark, target, attempt, written)
+    entry = publish_v2(spark, V2Tables(v1), target)
     register_report_views(spark, target)
-    return entry.filter(F.col("table_name") != RULE_REPORT)
+    return entry

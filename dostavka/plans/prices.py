@@ -40,19 +40,27 @@ def sales_at_order_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Per product and month: units, their value at the prices valid when they were ordered and
     at today's, and the lines without a price at that time.
 
-    Each line meets at most one entry of its product's history, so the join adds no rows.
+    An entry is repeated for each month in which it was valid and orders were placed, so a line
+    meets only its product's entries of that month, one of which is its own at most. The lines of
+    a popular product spread over many tasks, which then sum them where they are.
     """
     t = open_v1(spark, source)
+    orders = t["pd_orders"]
+    first, last = orders.agg(F.min("order_date")).scalar(), orders.agg(F.max("order_date")).scalar()
+    since = month_start(F.greatest("valid_from", first))
+    until = month_start(F.least("valid_to", last))
+    months = F.when(since <= until, F.sequence(since, until, F.make_ym_interval(F.lit(0), F.lit(1))))
     entries = price_entries(t["pd_product_prices"]).select(
-        F.col("product_id").alias("priced"), "price", "valid_from", "valid_to"
+        F.col("product_id").alias("priced"), "price", "valid_from", "valid_to", F.explode(months).alias("valid_month")
     )
     valid = (F.col("order_date") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))
     )
     sales = (
         dated_lines(t)
-        .join(entries, (F.col("product_id") == F.col("priced")) & valid, "left")
-        .groupBy("product_id", month_start("order_date").alias("month"))
+        .withColumn("month", month_start("order_date"))
+        .join(entries, (F.col("product_id") == F.col("priced")) & (F.col("month") == F.col("valid_month")) & valid, "left")
+        .groupBy("product_id", "month")
         .agg(
             F.sum("quantity").alias("quantity"),
             F.sum(line_value()).cast("decimal(38,2)").alias("value_at_order"),
