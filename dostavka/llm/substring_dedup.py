@@ -55,13 +55,15 @@ class Rolling:
     """Hashes of any stretches of an array, from its running sums."""
 
     def __init__(self, values: np.ndarray, base: int):
-        size = 1 << max(10, int(len(values)).bit_length())
-        self.back = powers(pow(base, -1, 1 << 64), size)
+        self.size = 1 << max(10, int(len(values)).bit_length())
+        self.powers = powers(base, self.size)
+        self.unit = np.uint64(pow(base, -self.size, 1 << 64))
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers(base, size)[: len(values)], out=self.sums[1:])
+        np.cumsum(values * self.powers[: len(values)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.back[start])
+        back = self.powers[self.size - start] * self.unit  # the base to the power of -start
+        return mix((self.sums[end] - self.sums[start]) * back)
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +166,6 @@ class Block:
         self.begin = np.repeat(self.ends - self.counts, self.counts)
         self.end = np.repeat(self.ends, self.counts)
         self.words = words
-        self.rolling = Rolling(words, BASES[1])
         names, at = parse(words, self.begin == np.arange(len(words)), rounds)
         symbol_ends = np.append(at[1:], len(words))
         inside = np.flatnonzero(at + window - self.reach <= self.end[at])
@@ -181,7 +182,8 @@ class Block:
         start = np.flatnonzero(np.cumsum(change[:-1]) > 0)
         start = start[start + self.window <= self.end[start]]
         more = Rolling(self.words, BASES[2]).of(start, start + self.window) >> np.uint64(32)
-        return start, Questions(self.rolling.of(start, start + self.window), more.astype(np.uint32), self.buckets)
+        hashes = Rolling(self.words, BASES[1]).of(start, start + self.window)
+        return start, Questions(hashes, more.astype(np.uint32), self.buckets)
 
     def removed(self, symbols: dict[int, bytes], windows: dict[int, bytes]) -> np.ndarray:
         """Marks the words that a repeated window covers."""
