@@ -9,12 +9,33 @@ from pyspark.sql import functions as F
 from dostavka.sources.tables import shared_work_dir
 
 
+#: Tasks over which the links of a node are dealt if it has more than one in ``SHARES`` of them.
+SHARES = 128
+
+
+def with_lowest(edges: DataFrame, key: str, n: int, lowest: DataFrame) -> DataFrame:
+    """Up to ``n`` ``edges`` with the ``low`` of their node ``key``, null where ``lowest`` has none.
+
+    Fewer than ``SHARES`` nodes can have over one in ``SHARES`` of the edges. They are known to
+    every task, and so the links of a star's centre never gather in one.
+    """
+    hubs = edges.groupBy(F.col(key).alias("hub")).count().where(F.col("count") * SHARES > n).select("hub")
+    hubs = F.broadcast(hubs)
+    other = "a" if key == "b" else "b"
+    share = F.when(F.col("hub").isNull(), 0).otherwise(F.pmod(F.xxhash64(other), F.lit(SHARES)))
+    dealt = edges.join(hubs, F.col(key) == F.col("hub"), "left").select("a", "b", share.cast("int").alias("share"))
+    last = F.when(F.col("hub").isNull(), 0).otherwise(SHARES - 1)
+    shares = F.explode(F.sequence(F.lit(0), last)).alias("share")
+    known = lowest.join(hubs, F.col("node") == F.col("hub"), "left").select(F.col("node").alias(key), "low", shares)
+    return dealt.join(known, [key, "share"], "left").select("a", "b", "low")
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) of every node in ``links`` (columns a and b).
 
     Alternates two steps until nothing changes: each node links its larger neighbours to the
-    smallest one, then its smaller neighbours. Both need only a minimum per node, which tasks
-    combine before the shuffle. Ends as stars around the smallest nodes, after about log(n)
+    smallest one, then its smaller neighbours. Both need only the smallest neighbour of a node,
+    which tasks combine before the shuffle. Ends as stars around the smallest nodes, after about log(n)
     rounds; each is a checkpoint in the shared folder.
     """
     shared_work_dir(links.sparkSession)
@@ -27,14 +48,11 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select("b", "b").distinct()
             )
         before = state
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = (
-            larger.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        )
-        edges = smaller.union(least).distinct().checkpoint()
+        lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        larger = with_lowest(edges, "b", state[0], lowest).select("a", F.coalesce("low", "b").alias("b"))
+        lowest = larger.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        smaller = with_lowest(larger, "a", state[0], lowest).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = smaller.union(lowest).distinct().checkpoint()
 
 
 class Forest:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -182,6 +183,29 @@ def test_vectors(spark):
         same(embedding_dedup.near_duplicate_vectors(table, tile=tile).collect(), wanted)
 
 
+def test_near_vectors_share_a_cell_and_few_others_do():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 32))
+    vectors = np.repeat(centres, 20, axis=0) + rng.normal(size=(800, 32)) * 0.1
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    batch = pa.RecordBatch.from_pydict(
+        {"length": [32] * 800, "tiles": [64] * 800, "embedding": pa.array(vectors.tolist(), pa.list_(pa.float64()))}
+    )
+    placed = embedding_dedup.in_cells(batch, {32: unit[rng.permutation(800)[:64]]}, 0.98)
+    home, cells = placed["home"].to_pylist(), placed["cells"].to_pylist()
+    meet = np.array([[h in c for c in cells] for h in home])
+    meet |= meet.T
+    assert meet[unit @ unit.T >= 0.98].all()
+    assert meet.mean() < 0.25
+
+
+def test_components_of_stars_and_chains(spark):
+    links = [(500, i) for i in range(500)] + [(i, i + 1) for i in range(600, 640)] + [(1000, i) for i in range(1001, 1400)]
+    found = simhash_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
+    wanted = [(i, 0) for i in range(501)] + [(i, 600) for i in range(600, 641)] + [(i, 1000) for i in range(1000, 1400)]
+    same(found, wanted)
+
+
 def brute_repeats(texts, window):
     docs = [(t or "").encode().split() for t in texts]
     times = Counter(tuple(d[i : i + window]) for d in docs for i in range(len(d) - window + 1))
