@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -93,10 +94,20 @@ def held(key: object, make: Callable[[], object]):
     It keeps one such object, so the steps of a job don't add up their memory."""
     if key not in _held:
         _held.clear()
+        return_memory()
         _held[key] = make()
     return _held[key]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. Workers outlive a step, and what their allocators
+    keep would count against the executor's memory in the next one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim is not None:  # only glibc has it
+        trim(0)
+
+
 def bounded(cache: dict, most: int = 400_000) -> dict:
     """``cache``, emptied if it has grown over ``most`` entries: memory stays bounded."""
     if len(cache) > most:

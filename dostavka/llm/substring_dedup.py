@@ -36,9 +36,11 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every bit."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x *= np.uint64(factor)
+        x ^= x >> np.uint64(33)
+    return x
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -87,7 +89,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def parse(words: np.ndarray, firsts: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Names of the symbols after ``rounds`` of recompression, and where they start. ``firsts``
     marks each document's first word, before which nothing is joined."""
-    names, at, first = words, np.arange(len(words)), firsts
+    names, at, first = words, np.arange(len(words), dtype=np.int32 if len(words) < 1 << 30 else np.int64), firsts
     for step in range(rounds):
         right = mix(names + np.uint64(step + 1)) >> np.uint64(63) == 1
         joined = np.flatnonzero(~right[:-1] & right[1:] & ~first[1:])
@@ -163,8 +165,10 @@ class Block:
         self.reach = 2**rounds - 1
         words, self.counts = word_hashes(texts)
         self.ends = np.cumsum(self.counts)
-        self.begin = np.repeat(self.ends - self.counts, self.counts)
-        self.end = np.repeat(self.ends, self.counts)
+        # In nearly all blocks 32 bits hold a word's place.
+        place = np.int32 if len(words) < 1 << 30 else np.int64
+        self.begin = np.repeat((self.ends - self.counts).astype(place), self.counts)
+        self.end = np.repeat(self.ends.astype(place), self.counts)
         self.words = words
         names, at = parse(words, self.begin == np.arange(len(words)), rounds)
         symbol_ends = np.append(at[1:], len(words))
@@ -176,10 +180,10 @@ class Block:
     def windows(self, answers: dict[int, bytes]) -> tuple[np.ndarray, Questions]:
         """Starts of the windows that hold repeated symbols, and their hashes."""
         at = self.at[self.symbols.repeated(answers)]
-        change = np.zeros(len(self.words) + 1, np.int64)
+        change = np.zeros(len(self.words) + 1, np.int32)
         np.add.at(change, np.maximum(at - self.reach, self.begin[at]), 1)
         np.add.at(change, at + 1, -1)
-        start = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+        start = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int32) > 0)
         start = start[start + self.window <= self.end[start]]
         more = Rolling(self.words, BASES[2]).of(start, start + self.window) >> np.uint64(32)
         hashes = Rolling(self.words, BASES[1]).of(start, start + self.window)
@@ -189,10 +193,10 @@ class Block:
         """Marks the words that a repeated window covers."""
         start, asked = self.windows(symbols)
         start = start[asked.repeated(windows)]
-        change = np.zeros(len(self.words) + 1, np.int64)
+        change = np.zeros(len(self.words) + 1, np.int32)
         change[start] += 1
         np.add.at(change, start + self.window, -1)
-        return np.cumsum(change[:-1]) > 0
+        return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def block_of(docs: pa.Table, window: int, buckets: int) -> Block:
