@@ -16,6 +16,8 @@ Layout of an output folder:
 - ``changes/`` holds the rows of every batch, partitioned by batch id;
 - ``snapshots/`` holds compacted tables: the latest row per key up to some batch;
 - ``compactions/`` is a small log with one row per finished snapshot (``upto``, ``path``);
+- ``arrived/`` is a table of the same layout with the input rows that later batches may need
+  (see :func:`keep_arrived`);
 - ``files/`` logs the input files seen, and ``again-N/`` holds all of the above for the Nth
   time that the work started over (see :func:`attempt_for`).
 
@@ -40,6 +42,7 @@ from dostavka.sources.tables import first_found, shared_work_dir
 
 BATCH_COLUMN = "_batch_id"
 CHANGES, SNAPSHOTS, COMPACTIONS = "changes", "snapshots", "compactions"
+ARRIVED = "arrived"
 COMPACTIONS_SCHEMA = StructType(
     [StructField("upto", LongType()), StructField("path", StringType())]
 )
@@ -125,6 +128,18 @@ def latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
     return (newest[0]["upto"], newest[0]["path"]) if newest else None
 
 
+def _rows(spark: SparkSession, output: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """The rows of the latest snapshot and of every batch after it (at most ``upto``), batch id
+    included."""
+    full = _with_batch(schema)
+    rows = _read(spark, f"{output}/{CHANGES}", full)
+    snapshot = latest_snapshot(spark, output)
+    if snapshot is not None:
+        after = rows.filter(F.col(BATCH_COLUMN) > snapshot[0])
+        rows = _read(spark, snapshot[1], full).unionByName(after)
+    return rows if upto is None else rows.filter(F.col(BATCH_COLUMN) <= upto)
+
+
 def _latest_rows(
     spark: SparkSession,
     output: str,
@@ -133,14 +148,7 @@ def _latest_rows(
     upto: int | None = None,
 ) -> DataFrame:
     """Per key, the row of the latest batch (at most ``upto``), batch id included."""
-    full = _with_batch(schema)
-    changes = _read(spark, f"{output}/{CHANGES}", full)
-    snapshot = latest_snapshot(spark, output)
-    if snapshot is not None:
-        after = changes.filter(F.col(BATCH_COLUMN) > snapshot[0])
-        changes = _read(spark, snapshot[1], full).unionByName(after)
-    if upto is not None:
-        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
+    changes = _rows(spark, output, schema, upto)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_row")
@@ -148,6 +156,18 @@ def _latest_rows(
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
 
 
+def keep_arrived(spark: SparkSession, output: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add the rows of a batch to those kept below ``output``, and return all that arrived up to
+    it, each with its batch id. A batch that is tried again may leave its rows there twice."""
+    append_changes(f"{output}/{ARRIVED}")(batch, batch_id)
+    return _rows(spark, f"{output}/{ARRIVED}", batch.schema, batch_id)
+
+
+def compact_arrived(spark: SparkSession, output: str, schema: StructType, after: int) -> None:
+    """Compact what :func:`keep_arrived` kept when ``after`` batches arrived since the last time."""
+    compact_if_due(spark, f"{output}/{ARRIVED}", schema.names, schema, after)
+
+
 def read_latest(
     spark: SparkSession, output: str, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -201,13 +221,17 @@ def default_locations(spark: SparkSession, job: str, source: str) -> tuple[str,
 
 
 def run_until_caught_up(
-    updates: DataFrame, output: str, checkpoint: str, name: str | None = None, mode: str = "update"
+    updates: DataFrame,
+    output: str,
+    checkpoint: str,
+    name: str | None = None,
+    write: Callable[[DataFrame, int], None] | None = None,
 ):
     """Process everything available now in micro-batches, upserting each batch's changes
-    into ``output``, and return the finished query."""
+    into ``output`` (or handing it to ``write``), and return the finished query."""
     writer = (
-        updates.writeStream.outputMode(mode)
-        .foreachBatch(append_changes(output))
+        updates.writeStream.outputMode("update")
+        .foreachBatch(write or append_changes(output))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )

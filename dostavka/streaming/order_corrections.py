@@ -1,62 +1,60 @@
 """What each change altered on its order, while orders and changes both arrive as streams.
 
-Orders wait in the state store for their changes and changes for their orders, whichever comes
-first. A change finds its order once, so results are only ever appended.
+Orders and changes are kept as they arrive, so each finds the other whichever comes first. A batch
+joins only what is new in it: its changes with all orders so far, and its orders with the changes
+that came before. These are joins of tables, which spill to disk and are split where one order has
+very many changes, so memory doesn't bound the number of orders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-from dostavka.functions.expressions import microseconds
 from dostavka.sources.schemas import ORDER_CHANGES, ORDERS
 from dostavka.streaming.changelog import (
+    BATCH_COLUMN,
     COMPACT_AFTER,
+    append_changes,
     attempt_for,
+    compact_arrived,
     compact_if_due,
     default_locations,
+    keep_arrived,
     read_latest,
     run_until_caught_up,
     stream_path,
 )
 
-#: Tasks over which the changes of one order are dealt; adaptive execution splits no streams.
-SHARES = 4
+COMPARED = ("order_state", "emp_id", "location_id", "delivery_date")
+CORRECTIONS = (
+    "change_id long, order_id long, changed_at timestamp_ntz, state_before string, state_after string, "
+    "courier_changed boolean, address_changed boolean, deadline_changed boolean"
+)
 
 
-def corrections(orders: DataFrame, changes: DataFrame, within_days: int | None = None, shares: int = SHARES) -> DataFrame:
+def corrections(orders: DataFrame, changes: DataFrame, within_days: int | None = None) -> DataFrame:
     """Each insertion or update among ``changes`` with what differs from its row in ``orders``.
 
-    Without ``within_days`` both streams are kept in full, so that nothing is ever missed. With it,
-    only changes made up to so many days after the order was placed count, and whatever can find no
-    partner any more is dropped from the state. It must then also cover how late rows may arrive.
+    With ``within_days``, only changes made up to so many days after the order was placed count.
     """
-    old = orders.select(
-        F.col("order_id").alias("old_id"), "order_date", "order_state", "emp_id", "location_id", "delivery_date",
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("old_share"),
-    )
+    old = orders.select("order_id", "order_date", F.struct(*COMPARED).alias("old"))
     new = changes.where(F.col("action").isin("I", "U")).select(
-        "change_id",
-        "order_id",
-        "changed_at",
-        F.struct("order_state", "emp_id", "location_id", "delivery_date").alias("new"),
-        F.pmod(F.hash("change_id"), F.lit(shares)).alias("share"),
+        "change_id", "order_id", "changed_at", F.struct(*COMPARED).alias("new")
     )
-    same = (F.col("order_id") == F.col("old_id")) & (F.col("share") == F.col("old_share"))
+    pairs = new.join(old, "order_id")
     if within_days is not None:
-        late = f"{within_days} days"
-        old = old.withColumn("placed", F.timestamp_micros(microseconds("order_date"))).withWatermark("placed", late)
-        new = new.withColumn("changed", F.timestamp_micros(microseconds("changed_at"))).withWatermark("changed", late)
-        same &= F.col("changed").between(F.col("placed"), F.col("placed") + F.expr(f"interval {within_days} days"))
+        last = F.col("order_date") + F.make_dt_interval(F.lit(within_days))
+        pairs = pairs.where(F.col("changed_at").between(F.col("order_date"), last))
 
     def differs(column: str) -> Column:
-        return ~F.col(column).eqNullSafe(F.col(f"new.{column}"))
+        return ~F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
 
-    return new.join(old, same).select(
+    return pairs.select(
         "change_id",
         "order_id",
         "changed_at",
-        F.col("order_state").alias("state_before"),
+        F.col("old.order_state").alias("state_before"),
         F.col("new.order_state").alias("state_after"),
         differs("emp_id").alias("courier_changed"),
         differs("location_id").alias("address_changed"),
@@ -64,6 +62,14 @@ def corrections(orders: DataFrame, changes: DataFrame, within_days: int | None =
     )
 
 
+def arrivals(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders and their insertions and updates as one stream; only changes have an ``action``."""
+    known = changes.where(F.col("action").isin("I", "U"))
+    return orders.select("order_id", "order_date", *COMPARED).unionByName(
+        known.select("change_id", "action", "changed_at", "order_id", *COMPARED), allowMissingColumns=True
+    )
+
+
 def stream_order_corrections(
     spark: SparkSession,
     source: str,
@@ -78,14 +84,25 @@ def stream_order_corrections(
     ``source`` holds ``pd_orders`` and ``pd_order_changes``, each as a folder of appended files or
     as files named ``<table>*.parquet``.
     """
-    default_output, default_checkpoint = default_locations(spark, "order_corrections", source)
+    default_output, default_checkpoint = default_locations(spark, "corrected_orders", source)
     output, checkpoint = output or default_output, checkpoint or default_checkpoint
     files = {t: stream_path(spark, source, t) for t in ("pd_orders", "pd_order_changes")}
     output, checkpoint = attempt_for(spark, list(files.values()), output, checkpoint)
     orders = spark.readStream.schema(ORDERS).parquet(files["pd_orders"])
     changes = spark.readStream.schema(ORDER_CHANGES).parquet(files["pd_order_changes"])
-    found = corrections(orders, changes, within_days)
-    run_until_caught_up(found, output, checkpoint, mode="append")
-    compact_if_due(spark, output, ["change_id"], found.schema, compact_after)
-    return read_latest(spark, output, ["change_id"], found.schema)
+    arriving = arrivals(orders, changes)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = keep_arrived(spark, output, batch, batch_id)
+        known, made = arrived.where("action IS NULL"), arrived.where("action IS NOT NULL")
+        new = F.col(BATCH_COLUMN) == batch_id
+        found = corrections(known, made.where(new), within_days)
+        if batch_id:
+            found = found.union(corrections(known.where(new), made.where(~new), within_days))
+        append_changes(output)(found, batch_id)
 
+    run_until_caught_up(arriving, output, checkpoint, write=match)
+    compact_arrived(spark, output, arriving.schema, compact_after)
+    result = StructType.fromDDL(CORRECTIONS)
+    compact_if_due(spark, output, ["change_id"], result, compact_after)
+    return read_latest(spark, output, ["change_id"], result)

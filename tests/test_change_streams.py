@@ -76,3 +76,18 @@ def test_changes_of_one_order_are_dealt_over_tasks(spark):
     orders = spark.createDataFrame([order(1)], ORDERS)
     changes = spark.createDataFrame([change(i, "12:00:00", "U", order(1)) for i in range(200)], ORDER_CHANGES)
     assert corrections(orders, changes).select(F.count("*"), F.count_distinct("change_id")).first()[:] == (200, 200)
+
+
+@pytest.mark.parametrize("job", [stream_order_corrections, stream_overdue_order_alerts])
+def test_orders_wait_in_tables_not_in_memory(spark, job):
+    work = new_folder()
+    due = "2024-12-01 12:00:00"
+    spark.createDataFrame([order(i, due=due) for i in (1, 2, 3)], ORDERS).write.parquet(f"{work}/in/pd_orders")
+    feed = [change(1, "11:00:00", "U", order(1, due=due, emp=8)), change(2, "12:30:00", "U", order(2, due=due)), change(3, "11:30:00", "D", order(3))]
+    for row in feed:
+        spark.createDataFrame([row], ORDER_CHANGES).write.mode("append").parquet(f"{work}/in/pd_order_changes")
+        found = job(spark, f"{work}/in", output=f"{work}/out", checkpoint=f"{work}/ck", compact_after=1)
+    expected = {stream_order_corrections: {(1, 1), (2, 2)}, stream_overdue_order_alerts: {(1, 8), (2, 1)}}[job]
+    columns = ("order_id", "change_id" if job is stream_order_corrections else "emp_id")
+    assert {tuple(r) for r in found.select(*columns).collect()} == expected
+    assert os.listdir(f"{work}/out/arrived/snapshots") and not os.path.exists(f"{work}/ck/state")
