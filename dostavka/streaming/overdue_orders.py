@@ -1,124 +1,98 @@
 """Alerts for orders whose deadline passes before they are delivered.
 
-The feed of order changes arrives as a stream. The state store keeps, per order, what each change
-made of it, and a timer for every deadline ahead. The feed's own times are the clock: once a change
-from after a deadline has arrived, the timer goes off and the order is looked at as it was at the
-deadline. A change that arrives late is put in its place and may raise or withdraw alerts of
-deadlines long past, so the order of arrival doesn't matter.
-
-Alerts are upserted into an output table (see :mod:`dostavka.streaming.changelog`); only those that
-a batch raised, altered or withdrew are written, and a restart goes on after the last batch.
+The feed of order changes arrives as a stream, and its own times are the clock. Each batch keeps
+its changes and then looks at two kinds of orders as they were at their deadlines: those that it
+changed, and those with a deadline that the clock passed since the batch before. A change that
+arrives late is put in its place and may raise or withdraw alerts of deadlines long past, so the
+order of arrival doesn't matter.
+
+Alerts are upserted into an output table (see :mod:`dostavka.streaming.changelog`); a batch writes
+only those of the orders that it looked at, and a restart goes on after the last batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from dostavka.functions.expressions import microseconds
+from dostavka.operators.sequences import in_sequence
 from dostavka.sources.schemas import ORDER_CHANGES, ORDERS
 from dostavka.sources.tables import read_table
 from dostavka.streaming.changelog import (
+    BATCH_COLUMN,
     COMPACT_AFTER,
+    append_changes,
     attempt_for,
+    compact_arrived,
     compact_if_due,
     default_locations,
+    keep_arrived,
     read_latest,
     run_until_caught_up,
     stream_path,
 )
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: What a change, or the starting state, made of an order; times in microseconds from 1970.
-STATE = "at long, change_id long, open boolean, deadline long, cust_id long, emp_id long"
-RAISED = "deadline long, cust_id long, emp_id long"
-ALERTS = "order_id long, deadline long, raised boolean, cust_id long, emp_id long"
-#: Time of the starting state: before every change.
+ALERTS = "order_id long, deadline timestamp_ntz, raised boolean, cust_id long, emp_id long"
+#: Time of the starting state, in microseconds from 1970: before every change.
 START = -(1 << 62)
 
 
-def overdue(states: list[tuple], clock: int) -> set[tuple]:
-    """Deadline, customer and courier of the alerts that ``states`` of one order give when the
-    feed has reached ``clock`` (milliseconds)."""
-    states = sorted(states, key=lambda s: s[:2])
-    alerts = set()
-    for deadline in {s[3] for s in states if s[2] and s[3] // 1000 < clock}:
-        then = [s for s in states if s[0] <= deadline]
-        if then and then[-1][2] and then[-1][3] == deadline:
-            alerts.add((deadline, *then[-1][4:]))
-    return alerts
-
-
-class DeadlineWatch(StatefulProcessor):
-    """Keeps the states of each order and returns the alerts that are new, altered or withdrawn."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.states = handle.getListState("states", STATE)
-        self.raised = handle.getListState("raised", RAISED)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        state = tuple(initialState)[1:]
-        self.states.appendValue(state)
-        self.handle.registerTimer(state[3] // 1000)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        clock = timerValues.getCurrentWatermarkInMs()
-        new = [tuple(r)[1:] for r in rows]
-        self.states.appendList(new)
-        for deadline in {s[3] for s in new if s[2] and s[3] // 1000 >= clock}:
-            self.handle.registerTimer(deadline // 1000)
-        return self.news(key, clock)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self.news(key, timerValues.getCurrentWatermarkInMs())
-
-    def news(self, key, clock: int) -> Iterator[Row]:
-        before = {tuple(r) for r in self.raised.get()}
-        now = overdue([tuple(r) for r in self.states.get()], clock)
-        if now != before:
-            self.raised.clear()
-            if now:
-                self.raised.put(list(now))
-        kept = {a[0] for a in now}
-        for deadline, *_ in before:
-            if deadline not in kept:
-                yield Row(order_id=key[0], deadline=deadline, raised=False, cust_id=None, emp_id=None)
-        for deadline, cust_id, emp_id in now - before:
-            yield Row(order_id=key[0], deadline=deadline, raised=True, cust_id=cust_id, emp_id=emp_id)
-
-    def close(self) -> None:
-        pass
-
-
-def _states(df: DataFrame, at, change_id, exists) -> DataFrame:
+def _states(df: DataFrame, at: Column, change_id: Column, exists: Column) -> DataFrame:
+    """What each row made of its order; ``open`` if it is then neither delivered nor cancelled."""
     due = F.col("exec_date").isNull() & F.col("delivery_date").isNotNull() & ~F.col("order_state").eqNullSafe("CANCEL")
     return df.select(
         "order_id",
         at.alias("at"),
         change_id.alias("change_id"),
         (exists & due).alias("open"),
-        microseconds("delivery_date").alias("deadline"),
+        F.col("delivery_date").alias("deadline"),
+        microseconds("delivery_date").alias("ends"),
         "cust_id",
         "emp_id",
     )
 
 
-def alert_updates(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Raised, altered and withdrawn alerts, from a stream of ``changes`` to fixed ``orders``."""
-    # The clock is just past the newest change. It is left out of what the state gets, or Spark
-    # would drop changes that arrive late.
-    clock = F.timestamp_micros(microseconds("changed_at") + 2000)
-    timed = changes.withColumn("clock", clock).withWatermark("clock", "0 seconds")
-    # Naming the clock keeps the filter behind it: changes of any action tell the time.
-    known = timed.where(F.when(F.col("clock").isNotNull(), F.col("action").isin("I", "U", "D")))
-    states = _states(known, microseconds("changed_at"), F.col("change_id"), F.col("action") != "D")
-    start = _states(orders, F.lit(START), F.lit(0).cast("long"), F.lit(True)).where("open")
-    return states.groupBy("order_id").transformWithState(
-        DeadlineWatch(), ALERTS, "Update", "eventTime", initialState=start.groupBy("order_id")
+def _of_orders(df: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    ids = named.select(F.col("order_id").alias("_named")).distinct()
+    return df.join(ids, F.col("order_id").eqNullSafe(F.col("_named")), how)
+
+
+def alert_updates(changes: DataFrame, orders: DataFrame, batch_id: int) -> DataFrame:
+    """The alerts that a batch raises, alters, confirms or withdraws.
+
+    ``changes`` are all that arrived up to batch ``batch_id``, each with its batch id; ``orders``
+    are as they were before the feed.
+    """
+    new, at = F.col(BATCH_COLUMN) == batch_id, microseconds("changed_at")
+    # Changes of any action tell the time.
+    clock, before = changes.agg(F.max(at), F.max(F.when(~new, at))).first()
+    passed = F.col("ends") <= F.lit(clock)
+    just_passed = passed if before is None else passed & (F.col("ends") > F.lit(before))
+
+    known = changes.where(F.col("changed_at").isNotNull() & F.col("action").isin("I", "U", "D"))
+    made = _states(known, at, F.col("change_id"), F.col("action") != "D")
+    start = _states(orders, F.lit(START), F.lit(0).cast("long"), F.lit(True)).where(F.col("open") & passed)
+    untouched = _of_orders(start.where(just_passed), known, "left_anti")
+
+    touched = known
+    if batch_id:
+        changed = known.where(new).select("order_id")
+        touched = changed.union(made.where(F.col("open") & just_passed).select("order_id"))
+        made = _of_orders(made, touched, "left_semi")
+    states = _of_orders(start, touched, "left_semi").union(made)
+    # In sequence from the latest state back, so that the previous row is the one that followed.
+    back = states.withColumns({"_back": -F.col("at"), "_newest": -F.col("change_id")})
+    followed = in_sequence(back, ["order_id"], ["_back", "_newest"], ["at"])
+    lasted = F.col("previous").isNull() | (F.col("ends") < F.col("previous.at"))
+    raised = (F.col("at") <= F.col("ends")) & lasted
+    # Only one state holds at the deadline; others with the same deadline don't count.
+    alerts = followed.where(F.col("open") & passed).groupBy("order_id", "deadline").agg(
+        F.max(F.when(raised, F.struct("cust_id", "emp_id"))).alias("state")
     )
+    return alerts.select(
+        "order_id", "deadline", F.col("state").isNotNull().alias("raised"), "state.cust_id", "state.emp_id"
+    ).union(untouched.select("order_id", "deadline", F.lit(True), "cust_id", "emp_id"))
 
 
 def stream_overdue_order_alerts(
@@ -137,21 +111,21 @@ def stream_overdue_order_alerts(
     ``pd_order_changes*.parquet``). ``orders_source`` (default: the same folder) has the orders as
     they were before the feed.
     """
-    default_output, default_checkpoint = default_locations(spark, "overdue_orders", source)
+    default_output, default_checkpoint = default_locations(spark, "overdue_alerts", source)
     output, checkpoint = output or default_output, checkpoint or default_checkpoint
     files = stream_path(spark, source, "pd_order_changes")
     output, checkpoint = attempt_for(spark, files, output, checkpoint)
-    # Timers need the RocksDB state store; a session of its own leaves the caller's settings alone.
-    own = spark.newSession()
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    orders = read_table(own, orders_source or source, "pd_orders", ORDERS)
-    updates = alert_updates(own.readStream.schema(ORDER_CHANGES).parquet(files), orders)
-    run_until_caught_up(updates, output, checkpoint)
-    keys = ["order_id", "deadline"]
-    compact_if_due(spark, output, keys, updates.schema, compact_after)
+    orders = read_table(spark, orders_source or source, "pd_orders", ORDERS)
+
+    def look(batch: DataFrame, batch_id: int) -> None:
+        arrived = keep_arrived(spark, output, batch, batch_id)
+        append_changes(output)(alert_updates(arrived, orders, batch_id), batch_id)
+
+    run_until_caught_up(spark.readStream.schema(ORDER_CHANGES).parquet(files), output, checkpoint, write=look)
+    compact_arrived(spark, output, ORDER_CHANGES, compact_after)
+    keys, result = ["order_id", "deadline"], StructType.fromDDL(ALERTS)
+    compact_if_due(spark, output, keys, result, compact_after)
     feed = spark.read.schema(ORDER_CHANGES).parquet(files)
     began, ended = feed.agg(F.min("changed_at")).scalar(), feed.agg(F.max("changed_at")).scalar()
-    alerts = read_latest(spark, output, keys, updates.schema).where("raised")
-    since_1970 = F.make_dt_interval(secs=(F.col("deadline") / 1_000_000).cast("decimal(18,6)"))
-    timed = alerts.withColumn("deadline", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970)
-    return timed.where(F.col("deadline").between(began, ended)).select("order_id", "deadline", "cust_id", "emp_id")
+    alerts = read_latest(spark, output, keys, result).where("raised")
+    return alerts.where(F.col("deadline").between(began, ended)).select("order_id", "deadline", "cust_id", "emp_id")
