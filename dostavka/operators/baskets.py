@@ -4,23 +4,24 @@
 the order key: no pairs are formed, and an order's lines are only matched against the
 (deduplicated) set of anchor order ids.
 
-``pair_counts`` counts, for every pair of products, the orders holding both. Lines are
-first reduced to distinct (order, product) pairs, which removes repeated lines before any
-rows move. The pairs of one order are then formed by a self join on the order id with
-``a < b``; each output pair is then counted with a partial (map-side) aggregate.
+``pair_counts`` counts, for every pair of products, the orders holding both. Lines are dealt
+by order and product, repeated ones are dropped there, and each order's products are then
+gathered into one sorted array. Pairs are read off that array, each product with those after
+it, so no join is needed; they are counted with a partial (map-side) aggregate.
 
-An order with very many products would be one join key holding many rows, so one task
-would form all of its pairs. Orders with more than ``slice_size`` distinct products are
-therefore salted: the left side of such an order is split into ``ceil(n / slice_size)``
-slices by a hash of the product, the right side is repeated once per slice, and the join
-key is (order, slice). Each task then forms at most ``slice_size * n`` pairs of one order,
-and ordinary orders (one slice) are not repeated at all. The per-order product counts are
-one row per large order, and Spark picks the join strategy for them from their measured
-size.
+Lines are dealt before anything is aggregated, to as many tasks as ``lines_per_task`` asks
+for: hash tables over a whole file split, or over a merged shuffle partition, would grow with
+the table. Copies of a line meet in one task, which reads them all but keeps a single one.
+
+An order with very many products has quadratically many pairs. Its array is therefore sent to
+several tasks, each of which pairs ``slice_size`` of the products with all later ones: at most
+``slice_size * n`` pairs of one order. Ordinary orders (one slice) are not repeated.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -29,7 +30,8 @@ def co_occurring(lines: DataFrame, anchor_orders: DataFrame, order_key: str) ->
     return lines.join(anchor_orders.select(order_key), order_key, "left_semi")
 
 
-SLICE_SIZE = 256  # products of one order paired within one task before the order is salted
+SLICE_SIZE = 256  # products of one order that one task pairs with the later ones
+LINES_PER_TASK = 2_000_000  # order lines held by one task, on average
 
 
 def pair_counts(
@@ -39,28 +41,33 @@ def pair_counts(
     left: str = "item_a",
     right: str = "item_b",
     slice_size: int = SLICE_SIZE,
+    lines_per_task: int = LINES_PER_TASK,
 ) -> DataFrame:
     """``left, right, orders_together``: for each pair of different non-NULL items
     (``left < right``) the number of distinct orders containing both."""
-    basket = lines.select(order_key, item).filter(F.col(item).isNotNull()).distinct()
-    large = (
-        basket.groupBy(order_key)
-        .agg(F.count("*").alias("_n"))
-        .filter(F.col("_n") > slice_size)
-        .select(order_key, F.ceil(F.col("_n") / slice_size).cast("int").alias("_slices"))
-    )
-    sliced = basket.join(large, order_key, "left").withColumn(
-        "_slices", F.coalesce("_slices", F.lit(1))
+    bought = lines.select(order_key, item).filter(
+        F.col(order_key).isNotNull() & F.col(item).isNotNull()
     )
-    a = sliced.select(
-        order_key,
-        F.col(item).alias(left),
-        F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / lines_per_task))
+    orders = (
+        bought.repartition(tasks, order_key, item)
+        .distinct()
+        .repartition(tasks, order_key)
+        .groupBy(order_key)
+        .agg(F.sort_array(F.collect_list(item)).alias("_items"))
+        .withColumn("_n", F.size("_items"))
+        .filter(F.col("_n") > 1)
     )
-    b = sliced.select(
-        order_key,
-        F.col(item).alias(right),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+    slices = orders.withColumn(
+        "_start", F.explode(F.sequence(F.lit(1), F.col("_n") - 1, F.lit(slice_size)))
+    ).repartition(tasks, order_key, "_start")
+    firsts = slices.select(
+        "_items",
+        "_n",
+        "_start",
+        F.posexplode(F.slice("_items", F.col("_start"), F.lit(slice_size))).alias("_at", left),
     )
-    pairs = a.join(b, [order_key, "_slice"]).filter(F.col(left) < F.col(right))
+    later = F.slice("_items", F.col("_start") + F.col("_at") + 1, F.col("_n"))
+    pairs = firsts.select(left, F.explode(later).alias(right))
     return pairs.groupBy(left, right).agg(F.count("*").alias("orders_together"))

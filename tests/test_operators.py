@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -145,6 +146,27 @@ def test_pair_counts_salted_hot_order(spark, slice_size):
     assert got == dict(want)
 
 
+def test_pair_counts_tasks_grow_with_the_lines(spark):
+    for n in (20_000, 60_000):
+        lines = spark.range(n).selectExpr("id div 4 AS order_id", "id % 50 AS product_id")
+        counts = pair_counts(lines, "order_id", "product_id", "a", "b", lines_per_task=500)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        dealt = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+        # only the counts of pairs, combined before they move, are left to adaptive execution
+        assert [by for _, by in dealt] == ["ENSURE_REQUIREMENTS"] + ["REPARTITION_BY_NUM"] * 3
+        assert all(int(tasks) == n // 500 for tasks, _ in dealt[1:])
+        first = plan[plan.rindex("REPARTITION_BY_NUM"):]
+        assert "Aggregate" not in first  # no hash table over a whole split of the table
+
+
+def test_pair_counts_lines_without_order_are_not_together(spark):
+    lines = spark.createDataFrame(
+        [(None, 1), (None, 2), (7, 2), (7, 1), (7, None)], "order_id long, product_id long"
+    )
+    got = pair_counts(lines, "order_id", "product_id").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1)]
+
+
 def test_single_value_and_top_with_ties(spark):
     df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "y")], "k long, s string")
     one = spark.range(1).select(single_value(df.filter(F.col("s") == "x"), "k").alias("v"))
